@@ -75,7 +75,8 @@ def raw_check(image: Column) -> tuple[Column, Column]:
               .when(ch.isNull(), F.lit("unknown raw encoding"))
               .when(w.isNull() | h.isNull() | (w <= 0) | (h <= 0), F.lit("bad dimensions"))
               .when(step.isNull() | (step < w * ch), F.lit("row step shorter than a row"))
-              .when(size < step.cast("long") * h.cast("long"), F.lit("pixel data shorter than step x height")))
+              .when(size < step.cast("long") * h.cast("long"), F.lit("pixel data shorter than step x height"))
+              .when(sniff_format(image["data"]).isNotNull(), F.lit("raw frame holds encoded image bytes")))
     return ch, reason
 
 
@@ -84,7 +85,8 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
 
     A compressed frame must decode as JPEG or PNG to exactly three channels; its dimensions
     are the decoded ones. A raw frame must have a known encoding, positive dimensions, a row
-    step of at least a row, and enough pixel bytes; its dimensions are the declared ones.
+    step of at least a row, and enough pixel bytes, and must not hold encoded (JPEG or PNG)
+    bytes; its dimensions are the declared ones.
     """
     spark = frames.sparkSession
     register_codec(spark)

@@ -23,7 +23,7 @@ WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[^/]*\\.bag$')
 LOG_CATALOG_SQL = f"""
 SELECT {_DATASET} AS dataset, path, {_NS.format(c='start')} AS start_ns, {_NS.format(c='"end"')} AS end_ns,
        {_NS.format(c='duration')} AS duration_ns, messages,
-       list_sort(list_transform(topics, t -> {{'topic': t.topic, 'messages': t.messages}})) AS topics
+       list_sort(list_transform(topics, lambda t: {{'topic': t.topic, 'messages': t.messages}})) AS topics
 FROM bag_infos
 """
 
@@ -59,7 +59,7 @@ rows AS (
   SELECT w.dataset, w.path, w.start_ns, t.topic, t.messages
   FROM walk w JOIN bag_infos b ON b.path = w.path, unnest(b.topics) AS u(t)
   WHERE w.admitted AND NOT (t.topic = '{schemas.GPS_OLD_TOPIC}'
-        AND list_contains(list_transform(b.topics, x -> x.topic), '{schemas.GPS_NEW_TOPIC}')))
+        AND list_contains(list_transform(b.topics, lambda x: x.topic), '{schemas.GPS_NEW_TOPIC}')))
 """
 
 TOPIC_FILE_INDEX_SQL = _TOPICS + """
@@ -107,8 +107,8 @@ FROM m LEFT JOIN remap r ON r.dataset = m.dataset
 
 PREFER_GPS_TOPIC_SQL = f"""
 WITH pref AS (SELECT path FROM bag_infos
-              WHERE list_contains(list_transform(topics, t -> t.topic), '{schemas.GPS_NEW_TOPIC}')
-                AND list_contains(list_transform(topics, t -> t.topic), '{schemas.GPS_OLD_TOPIC}'))
+              WHERE list_contains(list_transform(topics, lambda t: t.topic), '{schemas.GPS_NEW_TOPIC}')
+                AND list_contains(list_transform(topics, lambda t: t.topic), '{schemas.GPS_OLD_TOPIC}'))
 SELECT DISTINCT dataset, path, seq, topic, ts_ns FROM messages m
 WHERE topic IN ({_GPS}) AND NOT (topic = '{schemas.GPS_OLD_TOPIC}' AND path IN (SELECT path FROM pref))
 """

@@ -31,6 +31,8 @@ def duck(root: str, sql: str) -> Result:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
@@ -40,11 +42,9 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return v
 
 
