@@ -76,15 +76,14 @@ def interpolate_at(left: DataFrame, messages: DataFrame, leading: float | None,
         specs.append(Nearest(f"_n_{n}", f"_ch_{n}", "forward", False))
     attached = asof_attach(left, samples, ["dataset"], "ts_ns", chans, specs, bucket_ns=bucket_ns)
     t = F.col("ts_ns")
-    out = attached
+    values = []
     for n in names:
         p, q = F.col(f"_p_{n}"), F.col(f"_n_{n}")
         frac = (t - p["ts"]).cast("double") / (q["ts"] - p["ts"]).cast("double")
-        value = (F.when(p.isNull(), F.lit(leading).cast("double"))
-                 .when(q.isNull(), p["v"])
-                 .otherwise(p["v"] + (q["v"] - p["v"]) * frac))
-        out = out.withColumn(n, value)
-    return out.drop(*[f"_p_{n}" for n in names], *[f"_n_{n}" for n in names])
+        values.append(F.when(p.isNull(), F.lit(leading).cast("double"))
+                      .when(q.isNull(), p["v"])
+                      .otherwise(p["v"] + (q["v"] - p["v"]) * frac).alias(n))
+    return attached.select(*left.columns, *values)
 
 
 def interpolate_frames(frames: DataFrame, messages: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:

@@ -85,7 +85,7 @@ def asof_attach(left: DataFrame, samples: DataFrame, by: Sequence[str], ts: str,
             raise ValueError(f"direction must be backward or forward, not {s.direction!r}")
         groups.setdefault((s.direction, s.inclusive), []).append(s)
 
-    windowed = union
+    window_cols = []
     for (direction, inclusive), group in groups.items():
         # At equal stamps a sample is visible to the left row only when it sorts first.
         tag = F.col("_is_sample") if not inclusive else (1 - F.col("_is_sample"))
@@ -94,8 +94,8 @@ def asof_attach(left: DataFrame, samples: DataFrame, by: Sequence[str], ts: str,
         else:
             keys = [F.col("_t").desc(), tag.asc()] + [F.col(f"_o_{o}").desc() for o in order]
         w = Window.partitionBy(*part).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for s in group:
-            windowed = windowed.withColumn(f"_in_{s.out}", F.last(s.channel, ignorenulls=True).over(w))
+        window_cols += [F.last(s.channel, ignorenulls=True).over(w).alias(f"_in_{s.out}") for s in group]
+    windowed = union.select("*", *window_cols)
 
     # Per-bucket last (backward) or first (forward) sample of each channel, carried across buckets.
     # The summary reads the window's output, which is already partitioned and sorted by bucket,
@@ -105,12 +105,12 @@ def asof_attach(left: DataFrame, samples: DataFrame, by: Sequence[str], ts: str,
         agg = F.max if s.direction == "backward" else F.min
         aggs.append(agg(s.channel).alias(f"_edge_{s.out}"))
     summary = windowed.groupBy(*part).agg(*aggs)
+    carry_cols = []
     for s in specs:
-        if s.direction == "backward":
-            w = Window.partitionBy(*by).orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
-        else:
-            w = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        summary = summary.withColumn(f"_carry_{s.out}", F.last(f"_edge_{s.out}", ignorenulls=True).over(w))
+        b = F.col("_b").asc() if s.direction == "backward" else F.col("_b").desc()
+        w = Window.partitionBy(*by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        carry_cols.append(F.last(f"_edge_{s.out}", ignorenulls=True).over(w).alias(f"_carry_{s.out}"))
+    summary = summary.select(*part, *carry_cols)
     carry = summary.select(*part, *[f"_carry_{s.out}" for s in specs])
 
     lefts = windowed.filter(F.col("_is_sample") == 0).select(*part, "_left", *[f"_in_{s.out}" for s in specs])
