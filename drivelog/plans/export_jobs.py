@@ -38,6 +38,11 @@ def frame_payloads(messages: DataFrame) -> DataFrame:
 
 def export_outcomes(spark: SparkSession, root: str, split: str | float = "train", keep: float = 1.0,
                     seed: int = 0, center_only: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    return _outcomes_and_messages(spark, root, split, keep, seed, center_only, bucket_ns)[0]
+
+
+def _outcomes_and_messages(spark: SparkSession, root: str, split, keep, seed, center_only,
+                           bucket_ns: int = DEFAULT_BUCKET_NS) -> tuple[DataFrame, DataFrame]:
     """Every frame of the exported messages with its gate, brackets, split and one outcome.
 
     ``outcome`` is ``discarded`` (gate closed, split draw discarded, or a side camera drawn
@@ -58,7 +63,7 @@ def export_outcomes(spark: SparkSession, root: str, split: str | float = "train"
     inspected = inspect_frames(with_image).withColumn(
         "outcome", F.when(~F.col("valid"), F.lit("invalid")).otherwise(F.col("outcome")))
     rest = drawn.filter(~passing).withColumn("outcome", F.lit("discarded"))
-    return inspected.unionByName(rest, allowMissingColumns=True)
+    return inspected.unionByName(rest, allowMissingColumns=True), m
 
 
 def written_examples(outcomes: DataFrame, per_shard: int, fmt: str = "jpg",
@@ -155,7 +160,8 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
             fmt: str = "jpg") -> DataFrame:
     """Runs one export into ``out_dir`` and returns the written example index."""
     register_codec(spark)
-    outcomes = stage(export_outcomes(spark, root, split, keep, seed, center_only), "export-outcomes")
+    outcomes, messages = _outcomes_and_messages(spark, root, split, keep, seed, center_only)
+    outcomes = stage(outcomes, "export-outcomes")
     outcomes.filter(F.col("outcome") == "invalid").select(
         "dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     examples = written_examples(outcomes, per_shard, fmt)
@@ -168,7 +174,8 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     expected = cat.expected_counts(bag_infos, cat.admit_logs(cat.log_catalog(bag_infos)))
     handled = (outcomes.filter(F.col("outcome") != "invalid").groupBy("dataset")
                .agg(F.count(F.lit(1)).alias("handled_images")))
-    stats.reconcile_counts(expected, _read_counts(spark, root), handled).write.mode("overwrite").json(
+    read = messages.groupBy("dataset").agg(F.count(F.lit(1)).alias("read_messages"))
+    stats.reconcile_counts(expected, read, handled).write.mode("overwrite").json(
         f"{out_dir}/reconcile")
     return read_shards(spark, f"{out_dir}/records")
 
