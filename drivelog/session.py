@@ -48,3 +48,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/drivelog-output/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes the ``drivelog`` package importable in executor Python workers (once per app).
+
+    Jobs that run Python in tasks (file writers, the streaming state machine) pickle functions
+    of this package by reference; the package is zipped into the checkpoint folder and added
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/drivelog-py/{app}-{uuid.uuid4().hex[:8]}/drivelog.zip"
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join("drivelog", os.path.relpath(full, pkg)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
