@@ -256,7 +256,87 @@ WITH n AS (SELECT shard, "offset", row_number() OVER (ORDER BY shard, "offset")
 SELECT shard, "offset", i // 10 AS batch FROM n WHERE i // 10 < total // 10 AND i // 10 < 10
 """
 
+_CLEAN = _ADMIT + ", " + _REMAP.format(
+    source="(SELECT path FROM bag_files WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[^/]*\\.bag$'))") + f""",
+pref AS (SELECT path FROM bag_infos
+         WHERE list_contains(list_transform(topics, lambda t: t.topic), '{schemas.GPS_NEW_TOPIC}')
+           AND list_contains(list_transform(topics, lambda t: t.topic), '{schemas.GPS_OLD_TOPIC}')),
+admitted AS (SELECT w.path FROM walk w JOIN bag_files f ON f.path = w.path WHERE w.admitted),
+raw AS (SELECT DISTINCT dataset, path, seq, topic, ts_ns, frame_id FROM messages
+        WHERE path IN (SELECT path FROM admitted)
+          AND NOT (topic = '{schemas.GPS_OLD_TOPIC}' AND path IN (SELECT path FROM pref))
+          {{topic_filter}}),
+clean AS (
+  SELECT m.dataset, m.path, m.seq,
+         CASE WHEN coalesce(r.remap, false) AND starts_with(topic, '/left_camera/') THEN '/center_camera/' || substr(topic, 14)
+              WHEN coalesce(r.remap, false) AND starts_with(topic, '/center_camera/') THEN '/left_camera/' || substr(topic, 16)
+              ELSE topic END AS topic,
+         m.ts_ns,
+         CASE WHEN coalesce(r.remap, false) AND frame_id = 'left_camera' THEN 'center_camera'
+              WHEN coalesce(r.remap, false) AND frame_id = 'center_camera' THEN 'left_camera'
+              ELSE frame_id END AS frame_id
+  FROM raw m LEFT JOIN remap r ON r.dataset = m.dataset)
+"""
+
+INGEST_MESSAGES_SQL = _CLEAN.replace("{topic_filter}", "") + f"""
+SELECT dataset, path, seq, topic, {_KIND} AS kind, CASE WHEN {_KIND} = 'camera' THEN {_SIDE} END AS side,
+       ts_ns, frame_id
+FROM clean
+"""
+
+SCAN_MESSAGES_SQL = _CLEAN.replace("{topic_filter}", f"AND topic IN ({_list(schemas.PROFILES['export'])})") + """
+SELECT dataset, path, seq, topic, ts_ns, frame_id FROM clean
+"""
+
+WRITE_MANIFESTS_SQL = _ADMIT + ", " + _REMAP.format(
+    source="(SELECT path FROM bag_files WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[^/]*\\.bag$'))") + f"""
+SELECT w.dataset, w.path,
+       CASE WHEN w.dataset = '.' THEN '' ELSE w.dataset || '/' END
+         || regexp_replace(regexp_extract(w.path, '([^/]*)$', 1), '\\.[^.]*$', '') || '.yaml' AS file,
+       w.start_ns, w.end_ns, b.messages, coalesce(r.remap, false) AS remap
+FROM walk w JOIN bag_infos b ON b.path = w.path LEFT JOIN remap r ON r.dataset = w.dataset
+WHERE w.admitted
+"""
+
+_TABLE_TOPICS = {
+    "camera": list(schemas.CAMERA_TOPICS),
+    "steering": [schemas.STEERING_TOPIC],
+    "gps": list(schemas.GPS_TOPICS),
+    "imu": [schemas.IMU_TOPIC],
+    "throttle": [schemas.THROTTLE_TOPIC],
+    "brake": [schemas.BRAKE_TOPIC],
+    "gear": [schemas.GEAR_TOPIC],
+}
+
+
+def _table_rows(source: str, datasets: str, tables) -> str:
+    grid = " UNION ALL ".join(f"SELECT '{t}' AS tbl" for t in tables)
+    counts = " UNION ALL ".join(
+        f"SELECT dataset, '{t}' AS tbl, count(*) AS n FROM {source} WHERE topic IN ({_list(_TABLE_TOPICS[t])}) "
+        f"GROUP BY dataset" for t in tables)
+    return (f"SELECT d.dataset, g.tbl AS \"table\", CAST(coalesce(c.n, 0) AS BIGINT) AS \"rows\" "
+            f"FROM {datasets} d CROSS JOIN ({grid}) g LEFT JOIN ({counts}) c ON c.dataset = d.dataset AND c.tbl = g.tbl")
+
+
+WRITE_SENSOR_TABLES_SQL = ("WITH m AS (SELECT DISTINCT dataset, path, seq, topic FROM messages) "
+                           + _table_rows("m", "(SELECT DISTINCT dataset FROM m)", list(_TABLE_TOPICS)))
+
+DUMP_MESSAGES_ONLY_SQL = (_CLEAN.replace("{topic_filter}", "")
+                          + _table_rows("clean", "(SELECT DISTINCT w.dataset FROM walk w JOIN admitted a ON a.path = w.path)",
+                                        [t for t in _TABLE_TOPICS if t != "camera"]))
+
+WRITE_INTERPOLATED_SQL = f"""
+SELECT dataset, count(*) AS "rows", min(ts_ns) AS first_ts_ns, max(ts_ns) AS last_ts_ns
+FROM (SELECT DISTINCT dataset, path, seq, ts_ns FROM messages WHERE topic IN ({_CAMS})) GROUP BY dataset
+"""
+
 STATEMENTS = {
+    "ingest_messages": INGEST_MESSAGES_SQL,
+    "scan_messages": SCAN_MESSAGES_SQL,
+    "write_manifests": WRITE_MANIFESTS_SQL,
+    "write_sensor_tables": WRITE_SENSOR_TABLES_SQL,
+    "dump_messages_only": DUMP_MESSAGES_ONLY_SQL,
+    "write_interpolated": WRITE_INTERPOLATED_SQL,
     "discover_datasets": DISCOVER_DATASETS_SQL,
     "log_catalog": LOG_CATALOG_SQL,
     "drop_empty_logs": DROP_EMPTY_LOGS_SQL,
