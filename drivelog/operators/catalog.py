@@ -53,16 +53,10 @@ def drop_empty_logs(logs: DataFrame) -> DataFrame:
     return logs.dropna(subset=["start_ns", "end_ns"])
 
 
-def admit_logs(logs: DataFrame, slack_ns: int = ADMIT_SLACK_NS) -> DataFrame:
-    """Admits each dataset's non-empty logs in path (byte) order; the rest are orphans.
-
-    The first log sets ``[lo, hi]``. A later log is admitted, widening the range, when
-    ``start - slack <= hi`` and ``lo <= end + slack``; an orphan is never reconsidered, so the
-    result depends on name order, not time order. Input: ``dataset, path, start_ns, end_ns``.
-    """
-    ranged = drop_empty_logs(logs.select("dataset", "path", "start_ns", "end_ns"))
-    grouped = ranged.groupBy("dataset").agg(
-        F.array_sort(F.collect_list(F.struct("path", "start_ns", "end_ns"))).alias("logs"))
+def admission_fold(logs: Column, slack_ns: int = ADMIT_SLACK_NS) -> Column:
+    """Folds a path-sorted array of ``struct(path, start_ns, end_ns)`` into the same entries
+    with ``admitted``: the first sets ``[lo, hi]``; a later one is admitted, widening the range,
+    when ``start - slack <= hi`` and ``lo <= end + slack``; an orphan is never reconsidered."""
     slack = F.lit(slack_ns)
     init = F.struct(
         F.lit(None).cast("long").alias("lo"),
@@ -80,7 +74,19 @@ def admit_logs(logs: DataFrame, slack_ns: int = ADMIT_SLACK_NS) -> DataFrame:
             F.array_append(acc["out"], entry).alias("out"),
         )
 
-    folded = grouped.select("dataset", F.aggregate("logs", init, step)["out"].alias("out"))
+    return F.aggregate(logs, init, step)["out"]
+
+
+def admit_logs(logs: DataFrame, slack_ns: int = ADMIT_SLACK_NS) -> DataFrame:
+    """Admits each dataset's non-empty logs in path (byte) order; the rest are orphans.
+
+    The result depends on name order, not time order. Input: ``dataset, path, start_ns,
+    end_ns``. The fold runs per dataset over its list of log metadata (one entry per file).
+    """
+    ranged = drop_empty_logs(logs.select("dataset", "path", "start_ns", "end_ns"))
+    grouped = ranged.groupBy("dataset").agg(
+        F.array_sort(F.collect_list(F.struct("path", "start_ns", "end_ns"))).alias("logs"))
+    folded = grouped.select("dataset", admission_fold(F.col("logs"), slack_ns).alias("out"))
     return folded.select("dataset", F.inline("out")).select("dataset", "path", "start_ns", "end_ns", "admitted")
 
 
@@ -147,24 +153,38 @@ def expected_counts(bag_infos: DataFrame, admission: DataFrame) -> DataFrame:
 
 def catalog(bag_files: DataFrame, bag_infos: DataFrame, pattern: str = "*.bag",
             remap_pattern: str = schemas.REMAP_GLOB, slack_ns: int = ADMIT_SLACK_NS) -> DataFrame:
-    """One row per log file with its range, message count, status and remap flag.
+    """One row per log file with its range, message count, status, remap and GPS preference.
 
     ``status`` is ``empty`` (no time range, or no metadata), ``admitted`` or ``orphan``;
-    ``remap`` is true for every log of a dataset in which any log name matches the remap glob.
+    ``remap`` is true for every log of a dataset in which any log name matches the remap glob;
+    ``prefer_new_gps`` is true when the file's metadata lists both GPS topics. Admission and
+    remap come from one aggregate per dataset, joined back once.
     """
     files = discover_datasets(bag_files, pattern)
-    infos = log_catalog(bag_infos).drop("dataset", "topics")
+    names = F.transform(F.coalesce(F.col("topics"), F.array()), lambda t: t["topic"])
+    infos = bag_infos.select(
+        "path", seconds_to_ns(F.col("start")).alias("start_ns"), seconds_to_ns(F.col("end")).alias("end_ns"),
+        seconds_to_ns(F.col("duration")).alias("duration_ns"), "messages",
+        (F.array_contains(names, schemas.GPS_NEW_TOPIC) & F.array_contains(names, schemas.GPS_OLD_TOPIC))
+        .alias("prefer_new_gps"))
     logs = files.join(infos, "path", "left")
-    admission = admit_logs(logs, slack_ns).select("path", "admitted")
-    remap = remapped_datasets(files.select("path"), remap_pattern)
-    return (logs.join(admission, "path", "left")
-            .join(remap, "dataset", "left")
+    ranged = F.col("start_ns").isNotNull() & F.col("end_ns").isNotNull()
+    per_dataset = logs.groupBy("dataset").agg(
+        F.array_sort(F.collect_list(F.when(ranged, F.struct("path", "start_ns", "end_ns")))).alias("logs"),
+        F.bool_or(name_matches(F.col("path"), remap_pattern)).alias("remap"))
+    folded = per_dataset.select(
+        "dataset", "remap",
+        F.map_from_entries(F.transform(admission_fold(F.col("logs"), slack_ns),
+                                       lambda x: F.struct(x["path"], x["admitted"]))).alias("_admitted"))
+    return (logs.join(folded, "dataset", "left")
             .select(
                 "dataset", "path", "start_ns", "end_ns", "duration_ns",
                 F.coalesce(F.col("messages"), F.lit(0)).alias("messages"),
-                F.when(F.col("start_ns").isNull() | F.col("end_ns").isNull(), F.lit("empty"))
-                 .when(F.col("admitted"), F.lit("admitted")).otherwise(F.lit("orphan")).alias("status"),
-                F.coalesce(F.col("remap"), F.lit(False)).alias("remap")))
+                F.when(~ranged, F.lit("empty"))
+                 .when(F.try_element_at(F.col("_admitted"), F.col("path")), F.lit("admitted"))
+                 .otherwise(F.lit("orphan")).alias("status"),
+                F.coalesce(F.col("remap"), F.lit(False)).alias("remap"),
+                F.coalesce(F.col("prefer_new_gps"), F.lit(False)).alias("prefer_new_gps")))
 
 
 def manifest_rows(bag_infos: DataFrame, bag_files: DataFrame, slack_ns: int = ADMIT_SLACK_NS,

@@ -48,42 +48,53 @@ def filter_topics(messages: DataFrame, topics: Iterable[str] | None) -> DataFram
     return messages if not topics else messages.filter(F.col("topic").isin(*topics))
 
 
-def remap_cameras(messages: DataFrame, remap: DataFrame, swap: dict[str, str] | None = None) -> DataFrame:
-    """Swaps camera sides of every message in datasets flagged by ``remap`` (``dataset, remap``).
+def swap_cameras(messages: DataFrame, flag: Column, swap: dict[str, str] | None = None) -> DataFrame:
+    """Swaps camera sides of the rows where ``flag`` is true.
 
     Topics swap their ``/<side>_camera/`` prefix and frame ids ``<side>_camera``; other topics,
-    other sides and unknown frame ids stay. ``remapped`` tells whether the dataset was swapped.
-    The flag table has one row per dataset, so it is broadcast.
+    other sides and unknown frame ids stay, so swapping twice restores the input.
     """
     swap = swap or schemas.CAMERA_SWAP
-    flagged = messages.join(F.broadcast(remap.select("dataset", "remap")), "dataset", "left")
-    on = F.coalesce(F.col("remap"), F.lit(False))
     topic = F.col("topic")
     frame = F.col("frame_id")
     new_topic = topic
     new_frame = frame
     for a, b in swap.items():
-        new_topic = F.when(topic.startswith(f"/{a}_camera/") | (topic == f"/{a}_camera"),
-                           F.concat(F.lit(f"/{b}_camera"), F.expr(f"substring(topic, {len(a) + 9})"))
+        prefix = f"/{a}_camera"
+        new_topic = F.when(topic.startswith(prefix + "/") | (topic == prefix),
+                           F.concat(F.lit(f"/{b}_camera"), F.substring(topic, len(prefix) + 1, 1 << 20))
                            ).otherwise(new_topic)
         new_frame = F.when(frame == f"{a}_camera", F.lit(f"{b}_camera")).otherwise(new_frame)
-    return (flagged
-            .withColumn("topic", F.when(on, new_topic).otherwise(topic))
-            .withColumn("frame_id", F.when(on, new_frame).otherwise(frame))
-            .withColumn("remapped", on)
-            .drop("remap"))
+    on = F.coalesce(flag, F.lit(False))
+    return (messages.withColumn("topic", F.when(on, new_topic).otherwise(topic))
+            .withColumn("frame_id", F.when(on, new_frame).otherwise(frame)))
+
+
+def remap_cameras(messages: DataFrame, remap: DataFrame, swap: dict[str, str] | None = None) -> DataFrame:
+    """Swaps camera sides of every message in datasets flagged by ``remap`` (``dataset, remap``).
+
+    ``remapped`` tells whether the dataset was swapped. The flag table has one row per
+    dataset, so it is broadcast.
+    """
+    flagged = messages.join(F.broadcast(remap.select("dataset", "remap")), "dataset", "left")
+    on = F.coalesce(F.col("remap"), F.lit(False))
+    return swap_cameras(flagged, on, swap).withColumn("remapped", on).drop("remap")
+
+
+def drop_old_gps(messages: DataFrame, prefer_new: Column) -> DataFrame:
+    """Drops old-topic GPS messages of rows whose file also carries the new GPS topic."""
+    old = F.coalesce(F.col("topic") == schemas.GPS_OLD_TOPIC, F.lit(False))
+    return messages.filter(~(old & F.coalesce(prefer_new, F.lit(False))))
 
 
 def prefer_gps_topic(messages: DataFrame, preferring_paths: DataFrame) -> DataFrame:
     """Drops old-topic GPS messages of files that also carry the new GPS topic.
 
-    ``preferring_paths`` has one row per such file (metadata-sized), so the anti join is
-    broadcast; the decision is per file, never per dataset.
+    ``preferring_paths`` has one row per such file (metadata-sized), so it is broadcast; the
+    decision is per file, never per dataset.
     """
-    old = messages.filter(F.col("topic") == schemas.GPS_OLD_TOPIC)
-    rest = messages.filter(F.col("topic").isNull() | (F.col("topic") != schemas.GPS_OLD_TOPIC))
-    kept_old = old.join(F.broadcast(preferring_paths.select("path").distinct()), "path", "left_anti")
-    return rest.unionByName(kept_old.select(*messages.columns))
+    flags = F.broadcast(preferring_paths.select("path").distinct().withColumn("_prefer_new", F.lit(True)))
+    return drop_old_gps(messages.join(flags, "path", "left"), F.col("_prefer_new")).drop("_prefer_new")
 
 
 def topic_of_kind(kind: str) -> Column:

@@ -36,6 +36,19 @@ def admission_of(spark: SparkSession, root: str) -> DataFrame:
     return cat.admit_logs(cat.log_catalog(bag_infos))
 
 
+def file_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per log file: ``path, dataset, status, remap, prefer_new_gps``, staged.
+
+    This is the catalog (one row per file) with the per-file GPS topic preference; every
+    message-level job joins it once, by path.
+    """
+    from drivelog.plans.staging import stage
+
+    bag_files, bag_infos = load(spark, root, "bag_files", "bag_infos")
+    files = cat.catalog(bag_files, bag_infos).select("path", "dataset", "status", "remap", "prefer_new_gps")
+    return stage(files, "files")
+
+
 def clean_messages(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
                    select_after_remap: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
     """Messages of admitted logs, one per ``(path, seq)``, old GPS dropped where a file has
@@ -43,23 +56,22 @@ def clean_messages(spark: SparkSession, root: str, topics: Iterable[str] | None
 
     ``topics`` selects topics before remapping (the scan's topic filter) unless
     ``select_after_remap`` is set. ``columns`` limits the payload columns read, so alignment
-    plans never scan image bytes.
+    plans never scan image bytes. The per-file table is joined once, broadcast after a
+    row-count check.
     """
-    bag_files, bag_infos, messages = load(spark, root, "bag_files", "bag_infos", "messages")
-    logs = cat.catalog(bag_files, bag_infos)
-    admitted = broadcast_if_small(logs.filter(F.col("status") == "admitted").select("path"))
-    remap = broadcast_if_small(logs.select("dataset", "remap").distinct())
-    preferring = broadcast_if_small(cat.files_preferring_new_gps(bag_infos))
+    (messages,) = load(spark, root, "messages")
+    files = file_table(spark, root).filter(F.col("status") == "admitted").select("path", "remap", "prefer_new_gps")
+    files = broadcast_if_small(files)
     base = ["dataset", "path", "topic", "seq", "ts_ns", "frame_id"]
     keep = base + [c for c in (columns if columns is not None else schemas.PAYLOAD_COLUMNS) if c not in base]
     m = messages.select(*keep)
     topics = list(topics or [])
     if topics and not select_after_remap:
         m = msg.filter_topics(m, topics)
-    m = m.join(admitted, "path", "left_semi")
+    m = m.join(files, "path")
+    m = msg.drop_old_gps(m, F.col("prefer_new_gps"))
     m = msg.distinct_messages(m)
-    m = msg.prefer_gps_topic(m, preferring)
-    m = msg.remap_cameras(m, remap).drop("remapped")
+    m = msg.swap_cameras(m, F.col("remap")).drop("remap", "prefer_new_gps")
     if topics and select_after_remap:
         m = msg.filter_topics(m, topics)
     return msg.route_messages(m)
