@@ -35,11 +35,12 @@ RAW_TYPE = T.StructType([T.StructField("data", T.BinaryType()), T.StructField("p
 RAW_ENCODINGS = {"bgr8": 3, "rgb8": 3, "mono8": 1}
 
 PROBE, TRANSCODE, ENCODE_RAW = "drivelog_image_probe", "drivelog_image_transcode", "drivelog_image_encode_raw"
+EXAMPLE_RECORD = "drivelog_example_record"
 
 
 def register_codec(spark: SparkSession) -> None:
     """Adds the codec jar to the session and registers its functions (once per session)."""
-    if spark.catalog.functionExists(PROBE):
+    if spark.catalog.functionExists(EXAMPLE_RECORD):
         return
     if not os.path.exists(JAR):
         raise FileNotFoundError(f"{JAR} is missing; build it with drivelog/codec/build.sh")
@@ -47,6 +48,7 @@ def register_codec(spark: SparkSession) -> None:
     spark.udf.registerJavaFunction(PROBE, "drivelog.codec.ImageCodec$Probe", PROBE_TYPE)
     spark.udf.registerJavaFunction(TRANSCODE, "drivelog.codec.ImageCodec$Transcode", T.BinaryType())
     spark.udf.registerJavaFunction(ENCODE_RAW, "drivelog.codec.ImageCodec$EncodeRaw", RAW_TYPE)
+    spark.udf.registerJavaFunction(EXAMPLE_RECORD, "drivelog.codec.ExampleRecord", T.BinaryType())
 
 
 def probe(data: Column) -> Column:

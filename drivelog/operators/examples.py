@@ -65,11 +65,11 @@ def filter_validation_cameras(frames: DataFrame) -> DataFrame:
 
 
 def example_features(frames: DataFrame, data: Column, fmt: str = "jpg", dataset_id: int = 0,
-                     channels: int = 3, colorspace: str = "RGB") -> DataFrame:
+                     channels: int = 3, colorspace: str = "RGB", keep: tuple[str, ...] = ()) -> DataFrame:
     """The 17 example features from inspected, bracketed frames.
 
     Sample pairs are narrowed to 32-bit floats here, at the example boundary; stamps stay
-    64-bit. ``data`` is the encoded image column.
+    64-bit. ``data`` is the encoded image column; ``keep`` names further columns to carry.
     """
     def f32(c: str) -> Column:
         return F.col(c).cast("array<float>")
@@ -89,6 +89,7 @@ def example_features(frames: DataFrame, data: Column, fmt: str = "jpg", dataset_
         f32("steer_torque").alias("steer_torque"), f32("steer_speed").alias("steer_speed"),
         F.col("gps_timestamp"), f32("gps_lat").alias("gps_lat"), f32("gps_long").alias("gps_long"),
         f32("gps_alt").alias("gps_alt"),
+        *keep,
     )
 
 

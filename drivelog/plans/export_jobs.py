@@ -24,6 +24,8 @@ from drivelog.plans.common import clean_messages, distinct_messages, frames_of,
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
 from drivelog.sinks.files import write_shards
+from drivelog.sinks.tfrecord import write_tfrecord_shards
+from drivelog.sources.tfrecord import read_tfrecord_shards
 
 EXAMPLE_INDEX = ["dataset", "path", "seq", "side", "ts_ns", "split", "shard", "offset"]
 FEATURES = ["image_timestamp", "image_height", "image_width", "image_channels", "image_dataset_id",
@@ -72,9 +74,8 @@ def written_examples(outcomes: DataFrame, per_shard: int, fmt: str = "jpg",
     written = outcomes.filter(F.col("outcome").isin("train", "validation")).withColumn("split", F.col("outcome"))
     sharded = ex.assign_shards(written, per_shard, bucket_ns)
     data, _ = encoded_image(fmt)
-    feats = ex.example_features(bracket_arrays(sharded), data, fmt)
-    return feats.join(sharded.select("path", "seq", "side", "ts_ns", "split", "shard", "offset", "ordinal"),
-                      ["path", "seq"])
+    return ex.example_features(bracket_arrays(sharded), data, fmt,
+                               keep=("side", "ts_ns", "split", "shard", "offset", "ordinal"))
 
 
 def assign_split(spark: SparkSession, root: str, split: str | float = 0.2, keep: float = 1.0,
@@ -157,17 +158,26 @@ def assign_shards(spark: SparkSession, root: str, per_shard: int = 100, split: s
 
 
 def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per_shard, center_only,
-            fmt: str = "jpg") -> DataFrame:
-    """Runs one export into ``out_dir`` and returns the written example index."""
+            fmt: str = "jpg", shard_format: str = "tfrecord") -> DataFrame:
+    """Runs one export into ``out_dir`` and returns the written examples (index and features).
+
+    Shards are ``records/<split>-NNNNN-of-MMMMM`` TFRecord files, or with ``shard_format`` set
+    to ``parquet`` one Parquet folder per shard. The returned examples are recomputed from the
+    staged outcomes (numbering is deterministic), so images are encoded once, for the files.
+    """
     register_codec(spark)
     outcomes, messages = _outcomes_and_messages(spark, root, split, keep, seed, center_only)
     outcomes = stage(outcomes, "export-outcomes")
     outcomes.filter(F.col("outcome") == "invalid").select(
         "dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    examples = written_examples(outcomes, per_shard, fmt)
-    write_shards(examples.select(*EXAMPLE_INDEX, *FEATURES), f"{out_dir}/records")
-    stats.outcome_counts(outcomes.withColumn("outcome", F.col("outcome"))).write.mode("overwrite").json(
-        f"{out_dir}/counts")
+    examples = written_examples(outcomes, per_shard, fmt).select(*EXAMPLE_INDEX, *FEATURES)
+    if shard_format == "tfrecord":
+        stage(write_tfrecord_shards(examples, f"{out_dir}/records", FEATURES), "shards-written")
+    elif shard_format == "parquet":
+        write_shards(examples, f"{out_dir}/records")
+    else:
+        raise ValueError(f"shard_format must be tfrecord or parquet, not {shard_format!r}")
+    stats.outcome_counts(outcomes).write.mode("overwrite").json(f"{out_dir}/counts")
     written = outcomes.filter(F.col("outcome").isin("train", "validation"))
     stats.label_stats(written).write.mode("overwrite").json(f"{out_dir}/label_stats")
     (bag_infos,) = load(spark, root, "bag_infos")
@@ -175,9 +185,8 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     handled = (outcomes.filter(F.col("outcome") != "invalid").groupBy("dataset")
                .agg(F.count(F.lit(1)).alias("handled_images")))
     read = messages.groupBy("dataset").agg(F.count(F.lit(1)).alias("read_messages"))
-    stats.reconcile_counts(expected, read, handled).write.mode("overwrite").json(
-        f"{out_dir}/reconcile")
-    return read_shards(spark, f"{out_dir}/records")
+    stats.reconcile_counts(expected, read, handled).write.mode("overwrite").json(f"{out_dir}/reconcile")
+    return examples
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -195,10 +204,12 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_examples(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = "train",
-                    keep: float = 1.0, seed: int = 0, per_shard: int = ex.PER_SHARD) -> DataFrame:
+                    keep: float = 1.0, seed: int = 0, per_shard: int = ex.PER_SHARD,
+                    shard_format: str = "tfrecord") -> DataFrame:
     """Exports gated, bracketed, split examples from all datasets into shard files."""
     out_dir = out_dir or new_output_dir(spark, "export")
-    return _export(spark, root, out_dir, split, keep, seed, per_shard, False).select(*EXAMPLE_INDEX)
+    return _export(spark, root, out_dir, split, keep, seed, per_shard, False,
+                   shard_format=shard_format).select(*EXAMPLE_INDEX)
 
 
 def export_center_only(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = 0.2,
@@ -212,7 +223,8 @@ def write_examples(spark: SparkSession, root: str, out_dir: str | None = None, p
                    split: str | float = 0.2, keep: float = 1.0, seed: int = 0) -> DataFrame:
     """Writes each split's examples into numbered shard files; one row per file written."""
     out_dir = out_dir or new_output_dir(spark, "examples")
-    shards = _export(spark, root, out_dir, split, keep, seed, per_shard, False)
+    _export(spark, root, out_dir, split, keep, seed, per_shard, False)
+    shards = read_tfrecord_shards(spark, f"{out_dir}/records")
     return shards.groupBy("shard").agg(F.count(F.lit(1)).alias("records"),
                                        F.min("image_timestamp").alias("first_ts_ns"),
                                        F.max("image_timestamp").alias("last_ts_ns"))
@@ -223,5 +235,6 @@ def channel_stats(spark: SparkSession, root: str, out_dir: str | None = None, sp
     """Per-channel RGB mean and standard deviation over the images an export writes."""
     register_codec(spark)
     out_dir = out_dir or new_output_dir(spark, "export-images")
-    shards = _export(spark, root, out_dir, split, keep, seed, ex.PER_SHARD, False)
+    _export(spark, root, out_dir, split, keep, seed, ex.PER_SHARD, False)
+    shards = read_tfrecord_shards(spark, f"{out_dir}/records")
     return stats.channel_stats(shards.select(probe(F.col("image_encoded")).alias("probe")))

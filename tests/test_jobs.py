@@ -32,8 +32,11 @@ def test_export_shards_round_trip(spark, data_dir, tmp_path):
     for split in {r["split"] for r in index}:
         per = [len(v) for k, v in shards.items() if k.startswith(split)]
         assert max(per) - min(per) <= 1
-    written = spark.read.parquet(f"{out}/records")
+    from drivelog.sources.tfrecord import read_tfrecord_shards
+
+    written = read_tfrecord_shards(spark, f"{out}/records")
     assert written.count() == len(index) == sum(sizes)
+    assert {r["shard"] for r in written.select("shard").distinct().collect()} == set(shards)
 
 
 def test_outcomes_sum_to_frames(spark, data_dir):
@@ -74,3 +77,34 @@ def test_validation_report_has_all_rules(spark, data_dir, tmp_path):
     assert {r["rule"] for r in out} == {"unknown_topic", "payload_mismatch", "duplicate_rows",
                                         "conflicting_duplicates", "unknown_file"}
     assert {r["rule"]: r["violations"] for r in out}["duplicate_rows"] > 0
+
+
+def test_tfrecord_shards_round_trip(spark, data_dir, tmp_path):
+    import struct
+
+    from drivelog.plans.export_jobs import FEATURES
+    from drivelog.sources.tfrecord import masked_crc32c, read_tfrecord_shards
+
+    root = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "export")
+    index = {(r["shard"], r["offset"]): r for r in export_jobs.export_center_only(spark, root, out).collect()}
+    back = read_tfrecord_shards(spark, f"{out}/records", verify_crc=True).collect()
+    assert not any(r["corrupt"] for r in back)
+    assert {(r["shard"], r["offset"]) for r in back} == set(index)
+    for r in back:
+        assert r["image_timestamp"] == index[(r["shard"], r["offset"])]["ts_ns"]
+        assert r["image_colorspace"] == "RGB" and r["image_format"] == "jpg" and r["image_channels"] == 3
+        assert len(r["steer_timestamp"]) == 2 and len(r["gps_lat"]) == 2
+    # Framing: length, masked CRC of the length, payload, masked CRC of the payload.
+    name = sorted({r["shard"] for r in back})[0]
+    data = open(f"{out}/records/{name}", "rb").read()
+    (n,) = struct.unpack("<Q", data[:8])
+    assert struct.unpack("<I", data[8:12])[0] == masked_crc32c(data[:8])
+    assert struct.unpack("<I", data[12 + n:16 + n])[0] == masked_crc32c(data[12:12 + n])
+    # A truncated copy reads as its whole records followed by one corrupt record.
+    cut = tmp_path / "cut"
+    cut.mkdir()
+    (cut / name).write_bytes(data[: len(data) - 5])
+    rows = read_tfrecord_shards(spark, str(cut)).collect()
+    assert rows[-1]["corrupt"] and not any(r["corrupt"] for r in rows[:-1])
+    assert len(rows) == sum(1 for r in back if r["shard"] == name)
