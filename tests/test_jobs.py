@@ -108,3 +108,11 @@ def test_tfrecord_shards_round_trip(spark, data_dir, tmp_path):
     rows = read_tfrecord_shards(spark, str(cut)).collect()
     assert rows[-1]["corrupt"] and not any(r["corrupt"] for r in rows[:-1])
     assert len(rows) == sum(1 for r in back if r["shard"] == name)
+
+
+def test_ingest_restart_leaves_no_missing_or_doubled_rows(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    out = str(tmp_path / "landed")
+    first = message_jobs.ingest_messages(spark, root, out).count()
+    again = message_jobs.ingest_messages(spark, root, out)
+    assert again.count() == first == again.select("path", "seq").distinct().count()
