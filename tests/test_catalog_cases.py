@@ -49,3 +49,17 @@ def test_gps_preference_per_file_and_remap(spark):
     twice = msg.remap_cameras(msg.remap_cameras(m, flags).drop("remapped"), flags)
     assert sorted(twice.select("seq", "topic", "frame_id").collect()) == sorted(
         m.select("seq", "topic", "frame_id").collect())
+
+
+def test_discovery_from_a_folder(spark, tmp_path):
+    from drivelog.sources.discover import list_files
+
+    # A made-up recording folder: logs, non-log files, a nested dataset folder.
+    for rel in ["a.bag", "notes.txt", "d1/x.bag", "d1/x.bag.active", "d1/Y.BAG", "d1/extra/z.bag"]:
+        p = tmp_path / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(b"#ROSBAG" + rel.encode())
+    listing = list_files(spark, str(tmp_path))
+    assert listing.schema == schemas.BAG_FILES
+    found = {r["path"]: r["dataset"] for r in cat.discover_datasets(listing).collect()}
+    assert found == {"a.bag": ".", "d1/x.bag": "d1", "d1/extra/z.bag": "d1/extra"}
