@@ -19,7 +19,7 @@ from drivelog.operators import stats
 from drivelog.operators.align import bracket_arrays
 from drivelog.operators.asof import DEFAULT_BUCKET_NS
 from drivelog.operators.gate import gate_and_bracket
-from drivelog.operators.messages import camera_frames, topic_of_kind
+from drivelog.operators.messages import camera_frames, shift_clocks, topic_of_kind
 from drivelog.plans.common import clean_messages, distinct_messages, frames_of, load
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
@@ -39,21 +39,28 @@ def frame_payloads(messages: DataFrame) -> DataFrame:
 
 
 def export_outcomes(spark: SparkSession, root: str, split: str | float = "train", keep: float = 1.0,
-                    seed: int = 0, center_only: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
-    return _outcomes_and_messages(spark, root, split, keep, seed, center_only, bucket_ns)[0]
+                    seed: int = 0, center_only: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS,
+                    steering_offset_ns: int = 0, gps_offset_ns: int = 0) -> DataFrame:
+    return _outcomes_and_messages(spark, root, split, keep, seed, center_only, bucket_ns,
+                                  steering_offset_ns, gps_offset_ns)[0]
 
 
 def _outcomes_and_messages(spark: SparkSession, root: str, split, keep, seed, center_only,
-                           bucket_ns: int = DEFAULT_BUCKET_NS) -> tuple[DataFrame, DataFrame]:
+                           bucket_ns: int = DEFAULT_BUCKET_NS, steering_offset_ns: int = 0,
+                           gps_offset_ns: int = 0) -> tuple[DataFrame, DataFrame]:
     """Every frame of the exported messages with its gate, brackets, split and one outcome.
 
     ``outcome`` is ``discarded`` (gate closed, split draw discarded, or a side camera drawn
     for validation), else ``invalid`` (image fails inspection), else the split name. Frames
-    reaching inspection carry ``image`` and the inspection columns.
+    reaching inspection carry ``image`` and the inspection columns. Clock offsets shift steering
+    and gear stamps (``steering_offset_ns``) and GPS stamps (``gps_offset_ns``) before the gate,
+    so examples carry the shifted stamps.
     """
     m = clean_messages(spark, root, topics=schemas.PROFILES["export"], columns=["steering", "gps", "gear"])
     if center_only:
         m = m.filter(~topic_of_kind("camera") | F.col("topic").isin(*schemas.CENTER_CAMERA_TOPICS))
+    if steering_offset_ns or gps_offset_ns:
+        m = shift_clocks(m, steering_offset_ns, gps_offset_ns)
     m = stage(m, "export-messages")
     gated = gate_and_bracket(frames_of(m), m, bucket_ns=bucket_ns, stage=stage)
     drawn = ex.filter_validation_cameras(ex.assign_split(gated, split, keep, seed))
@@ -158,7 +165,8 @@ def assign_shards(spark: SparkSession, root: str, per_shard: int = 100, split: s
 
 
 def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per_shard, center_only,
-            fmt: str = "jpg", shard_format: str = "tfrecord") -> DataFrame:
+            fmt: str = "jpg", shard_format: str = "tfrecord", steering_offset_ns: int = 0,
+            gps_offset_ns: int = 0) -> DataFrame:
     """Runs one export into ``out_dir`` and returns the written examples (index and features).
 
     Shards are ``records/<split>-NNNNN-of-MMMMM`` TFRecord files, or with ``shard_format`` set
@@ -166,7 +174,8 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     staged outcomes (numbering is deterministic), so images are encoded once, for the files.
     """
     register_codec(spark)
-    outcomes, messages = _outcomes_and_messages(spark, root, split, keep, seed, center_only)
+    outcomes, messages = _outcomes_and_messages(spark, root, split, keep, seed, center_only,
+                                                steering_offset_ns=steering_offset_ns, gps_offset_ns=gps_offset_ns)
     outcomes = stage(outcomes, "export-outcomes")
     outcomes.filter(F.col("outcome") == "invalid").select(
         "dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -204,12 +213,17 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_examples(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = "train",
-                    keep: float = 1.0, seed: int = 0, per_shard: int = ex.PER_SHARD,
+                    keep: float = 1.0, seed: int = 0, per_shard: int = ex.PER_SHARD, fmt: str = "jpg",
+                    center_only: bool = False, steering_offset_ns: int = 0, gps_offset_ns: int = 0,
                     shard_format: str = "tfrecord") -> DataFrame:
-    """Exports gated, bracketed, split examples from all datasets into shard files."""
+    """Exports gated, bracketed, split examples from all datasets into shard files.
+
+    ``fmt`` is the image encoding (``jpg`` or ``png``), ``center_only`` reads only the center
+    camera (after remapping), and the offsets shift sensor clocks before alignment.
+    """
     out_dir = out_dir or new_output_dir(spark, "export")
-    return _export(spark, root, out_dir, split, keep, seed, per_shard, False,
-                   shard_format=shard_format).select(*EXAMPLE_INDEX)
+    return _export(spark, root, out_dir, split, keep, seed, per_shard, center_only, fmt, shard_format,
+                   steering_offset_ns, gps_offset_ns).select(*EXAMPLE_INDEX)
 
 
 def export_center_only(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = 0.2,

@@ -46,24 +46,39 @@ def limit_examples(spark: SparkSession, root: str, limit: int = 95, name: str =
         "shard", "offset", "batch")
 
 
-def read_examples(spark: SparkSession, root: str, out_dir: str | None = None, name: str = "train",
-                  height: int = 24, width: int = 32, channels: int = 3,
-                  batch_size: int = ex.BATCH_SIZE) -> DataFrame:
-    """Shards read back into decoded, shape-checked batches; counts of read and invalid records
-    are written as a report."""
+def validated_batches(records: DataFrame, name: str = "train", height: int = 24, width: int = 32,
+                      channels: int = 3, batch_size: int = ex.BATCH_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Reads records of ``<name>-*`` shards into decoded, shape-checked batches.
+
+    ``records`` has the ``example_records`` columns: the table, or TFRecord shards read with
+    ``drivelog.sources.tfrecord.read_tfrecord_shards``. Absent features take defaults; a
+    record is valid when its image decodes to exactly the shape and both steering arrays have
+    length 2. Returns the batched valid records and a one-row report of records, valid and
+    invalid counts.
+    """
+    spark = records.sparkSession
     register_codec(spark)
-    out_dir = out_dir or new_output_dir(spark, "read-back")
-    (records,) = load(spark, root, "example_records")
     chosen = ex.project_examples(ex.select_shards(records.dropDuplicates(["shard", "offset"]), name))
     p = probe(F.col("image_encoded"))
     shape_ok = F.coalesce((p["height"] == height) & (p["width"] == width) & (p["channels"] == channels),
                           F.lit(False))
     checked = stage(chosen.withColumn("valid", shape_ok & F.col("sizes_ok")).drop("image_encoded"), "read-checked")
-    valid = checked.filter("valid")
-    numbered = stage(ex.number_records(valid), "read-numbered")
+    numbered = stage(ex.number_records(checked.filter("valid")), "read-numbered")
     total = numbered.count()
     batched = ex.batch_records(numbered, total, batch_size)
-    report = checked.agg(F.count(F.lit(1)).alias("records"), F.count_if("valid").alias("valid"),
-                         F.count_if(~F.col("valid")).alias("invalid"))
-    report.withColumn("batched", F.lit(total // batch_size * batch_size)).write.mode("overwrite").json(out_dir)
+    report = (checked.agg(F.count(F.lit(1)).alias("records"), F.count_if("valid").alias("valid"),
+                          F.count_if(~F.col("valid")).alias("invalid"))
+              .withColumn("batched", F.lit(total // batch_size * batch_size)))
+    return batched, report
+
+
+def read_examples(spark: SparkSession, root: str, out_dir: str | None = None, name: str = "train",
+                  height: int = 24, width: int = 32, channels: int = 3,
+                  batch_size: int = ex.BATCH_SIZE) -> DataFrame:
+    """Shards read back into decoded, shape-checked batches; counts of read and invalid records
+    are written as a report."""
+    out_dir = out_dir or new_output_dir(spark, "read-back")
+    (records,) = load(spark, root, "example_records")
+    batched, report = validated_batches(records, name, height, width, channels, batch_size)
+    report.write.mode("overwrite").json(out_dir)
     return batched.select("shard", "offset", "batch", "image_timestamp", "steer_timestamp", "steer_angle")

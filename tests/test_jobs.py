@@ -116,3 +116,21 @@ def test_ingest_restart_leaves_no_missing_or_doubled_rows(spark, data_dir, tmp_p
     first = message_jobs.ingest_messages(spark, root, out).count()
     again = message_jobs.ingest_messages(spark, root, out)
     assert again.count() == first == again.select("path", "seq").distinct().count()
+
+
+def test_export_shifts_clocks_and_reads_back(spark, data_dir, tmp_path):
+    from drivelog.plans.read_jobs import validated_batches
+    from drivelog.sources.tfrecord import read_tfrecord_shards
+
+    root = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "shifted")
+    export_jobs.export_examples(spark, root, out, per_shard=100, steering_offset_ns=-20_000_000,
+                                gps_offset_ns=150_000_000).count()
+    records = read_tfrecord_shards(spark, f"{out}/records")
+    shifted = message_jobs.shift_clocks(spark, root)
+    steer = {r["ts_ns"] for r in shifted.filter("kind = 'steering'").collect()}
+    stamps = {t for r in records.select("steer_timestamp").collect() for t in r["steer_timestamp"]}
+    assert stamps and stamps <= steer
+    batched, report = validated_batches(records, "train", 24, 32, 3)
+    rep = report.first()
+    assert rep["records"] == records.count() and rep["batched"] == batched.count()
