@@ -26,16 +26,6 @@ def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [tables.read_table(spark, root, n) for n in names]
 
 
-def log_catalog_of(spark: SparkSession, root: str) -> DataFrame:
-    bag_files, bag_infos = load(spark, root, "bag_files", "bag_infos")
-    return cat.catalog(bag_files, bag_infos)
-
-
-def admission_of(spark: SparkSession, root: str) -> DataFrame:
-    (bag_infos,) = load(spark, root, "bag_infos")
-    return cat.admit_logs(cat.log_catalog(bag_infos))
-
-
 def file_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per log file: ``path, dataset, status, remap, prefer_new_gps``, staged.
 
