@@ -80,8 +80,10 @@ remap AS (SELECT {_DATASET} AS dataset,
           FROM {{source}} GROUP BY 1)
 """
 
-CATALOG_LOGS_SQL = _ADMIT + ", " + _REMAP.format(
-    source="(SELECT path FROM bag_files WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[^/]*\\.bag$'))") + f"""
+_REMAP_BAG_FILES = _REMAP.format(
+    source="(SELECT path FROM bag_files WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[^/]*\\.bag$'))")
+
+_CATALOG_SELECT = f"""
 SELECT {_DATASET.replace('path', 'f.path')} AS dataset, f.path,
        {_NS.format(c='b.start')} AS start_ns, {_NS.format(c='b."end"')} AS end_ns,
        {_NS.format(c='b.duration')} AS duration_ns, coalesce(b.messages, 0) AS messages,
@@ -92,6 +94,8 @@ LEFT JOIN remap r ON r.dataset = {_DATASET.replace('path', 'f.path')}
 WHERE regexp_matches(regexp_extract(f.path, '([^/]*)$', 1), '^[^/]*\\.bag$')
 """
 
+CATALOG_LOGS_SQL = _ADMIT + ", " + _REMAP_BAG_FILES + _CATALOG_SELECT
+
 REMAP_CAMERAS_SQL = "WITH " + _REMAP.format(source="bag_infos") + f""",
 m AS (SELECT DISTINCT dataset, path, seq, topic, frame_id FROM messages)
 SELECT m.dataset, m.path, m.seq,
@@ -262,7 +266,7 @@ pref AS (SELECT path FROM bag_infos
          WHERE list_contains(list_transform(topics, lambda t: t.topic), '{schemas.GPS_NEW_TOPIC}')
            AND list_contains(list_transform(topics, lambda t: t.topic), '{schemas.GPS_OLD_TOPIC}')),
 admitted AS (SELECT w.path FROM walk w JOIN bag_files f ON f.path = w.path WHERE w.admitted),
-raw AS (SELECT DISTINCT dataset, path, seq, topic, ts_ns, frame_id FROM messages
+raw AS (SELECT DISTINCT dataset, path, seq, topic, ts_ns, frame_id, steering, gps, gear FROM messages
         WHERE path IN (SELECT path FROM admitted)
           AND NOT (topic = '{schemas.GPS_OLD_TOPIC}' AND path IN (SELECT path FROM pref))
           {{topic_filter}}),
@@ -274,7 +278,8 @@ clean AS (
          m.ts_ns,
          CASE WHEN coalesce(r.remap, false) AND frame_id = 'left_camera' THEN 'center_camera'
               WHEN coalesce(r.remap, false) AND frame_id = 'center_camera' THEN 'left_camera'
-              ELSE frame_id END AS frame_id
+              ELSE frame_id END AS frame_id,
+         m.steering, m.gps, m.gear
   FROM raw m LEFT JOIN remap r ON r.dataset = m.dataset)
 """
 
@@ -330,7 +335,41 @@ SELECT dataset, count(*) AS "rows", min(ts_ns) AS first_ts_ns, max(ts_ns) AS las
 FROM (SELECT DISTINCT dataset, path, seq, ts_ns FROM messages WHERE topic IN ({_CAMS})) GROUP BY dataset
 """
 
+def _dataset_report() -> str:
+    from drivelog.plans.align_sql import gate_over
+
+    clean = _CLEAN.replace("{topic_filter}", f"AND topic IN ({_list(schemas.PROFILES['export'])})")
+    prefix = clean.strip()[len("WITH "):] + f", catrows AS ({_CATALOG_SELECT}),"
+    return gate_over("clean", prefix) + f""",
+kept AS (SELECT k.dataset, count(*) AS kept,
+                count(*) FILTER (WHERE sp.ts_ns IS NULL) AS no_prev_steering,
+                count(*) FILTER (WHERE gn.ts_ns IS NULL) AS no_next_gps
+         FROM (SELECT * FROM gated WHERE kept) k
+         ASOF LEFT JOIN steer sp ON k.dataset = sp.dataset AND k.ts_ns > sp.ts_ns
+         ASOF LEFT JOIN gps gn ON k.dataset = gn.dataset AND k.ts_ns <= gn.ts_ns
+         GROUP BY k.dataset),
+handled AS (SELECT dataset, count(*) FILTER (WHERE topic IN ({_CAMS})) AS images,
+                   count(*) FILTER (WHERE topic IN ({_list([schemas.STEERING_TOPIC, *schemas.GPS_TOPICS,
+                                                           schemas.IMU_TOPIC, schemas.GEAR_TOPIC,
+                                                           schemas.THROTTLE_TOPIC, schemas.BRAKE_TOPIC])})) AS messages
+            FROM (SELECT DISTINCT dataset, path, seq, topic FROM messages
+                  WHERE path IN (SELECT path FROM catrows WHERE status = 'admitted'))
+            GROUP BY dataset),
+ext AS (SELECT dataset, min(start_ns) AS start_ns, max(end_ns) AS end_ns FROM walk WHERE admitted GROUP BY dataset),
+per AS (SELECT dataset, count(*) AS logs, count(*) FILTER (WHERE status = 'admitted') AS admitted,
+               count(*) FILTER (WHERE status = 'orphan') AS orphans, count(*) FILTER (WHERE status = 'empty') AS empty
+        FROM catrows GROUP BY dataset)
+SELECT p.dataset, p.logs, p.admitted, p.orphans, p.empty, e.start_ns, e.end_ns,
+       coalesce(h.images, 0) AS images, coalesce(h.messages, 0) AS messages, coalesce(k.kept, 0) AS kept,
+       coalesce(k.no_prev_steering, 0) AS no_prev_steering, coalesce(k.no_next_gps, 0) AS no_next_gps
+FROM per p LEFT JOIN ext e USING (dataset) LEFT JOIN handled h USING (dataset) LEFT JOIN kept k USING (dataset)
+"""
+
+
+DATASET_REPORT_SQL = _dataset_report()
+
 STATEMENTS = {
+    "dataset_report": DATASET_REPORT_SQL,
     "ingest_messages": INGEST_MESSAGES_SQL,
     "scan_messages": SCAN_MESSAGES_SQL,
     "write_manifests": WRITE_MANIFESTS_SQL,
