@@ -45,12 +45,19 @@ def register_codec(spark: SparkSession) -> None:
     if not os.path.exists(JAR):
         raise FileNotFoundError(f"{JAR} is missing; build it with drivelog/codec/build.sh")
     spark.sql(f"ADD JAR '{JAR}'")
-    spark.udf.registerJavaFunction(PROBE, "drivelog.codec.ImageCodec$Probe", PROBE_TYPE)
+    _register_once_per_row(spark, PROBE, "drivelog.codec.ImageCodec$Probe", PROBE_TYPE)
     spark.udf.registerJavaFunction(TRANSCODE, "drivelog.codec.ImageCodec$Transcode", T.BinaryType())
     spark.udf.registerJavaFunction(ENCODE_RAW, "drivelog.codec.ImageCodec$EncodeRaw", RAW_TYPE)
     spark.udf.registerJavaFunction(EXAMPLE_RECORD, "drivelog.codec.ExampleRecord", T.BinaryType())
 
 
+def _register_once_per_row(spark: SparkSession, name: str, class_name: str, return_type: T.DataType) -> None:
+    """Registers a Java UDF marked non-deterministic, so that Catalyst evaluates it once in the
+    projection that computes it instead of inlining it into every filter pushed below that
+    projection (decoding an image once per row, not once per reference)."""
+    spark.sparkContext._jvm.drivelog.codec.Register.oncePerRow(spark._jsparkSession, name, class_name, return_type.json())
+
+
 def probe(data: Column) -> Column:
     """Decoded format, shape and RGB moments of a JPEG or PNG payload; NULL if undecodable."""
     return F.call_function(PROBE, data)
