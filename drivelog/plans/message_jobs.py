@@ -61,26 +61,26 @@ def validate_messages(spark: SparkSession, root: str, out_dir: str | None = None
     keyed = flagged.groupBy("path", "seq").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*[c for c in messages.columns if c not in ("path", "seq")])).alias("versions"))
-    summary_rows = flagged.agg(
-        F.count_if("unknown_topic").alias("unknown_topic"),
-        F.count_if("payload_mismatch").alias("payload_mismatch"))
-    key_rows = keyed.agg(
-        F.sum(F.col("copies") - 1).alias("duplicate_rows"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_duplicates"))
-    files = flagged.filter("unknown_file").agg(F.count_distinct("path").alias("unknown_file"))
+
+    def rules(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("violations"))
+            for r in names])).alias("x")).select("x.*")
+
+    row_rules = rules(flagged.agg(F.count_if("unknown_topic").alias("unknown_topic"),
+                                  F.count_if("payload_mismatch").alias("payload_mismatch")),
+                      ["unknown_topic", "payload_mismatch"])
+    key_rules = rules(keyed.agg(F.sum(F.col("copies") - 1).alias("duplicate_rows"),
+                                F.count_if(F.col("versions") > 1).alias("conflicting_duplicates")),
+                      ["duplicate_rows", "conflicting_duplicates"])
+    file_rules = rules(flagged.filter("unknown_file").agg(F.count_distinct("path").alias("unknown_file")),
+                       ["unknown_file"])
     bad = flagged.filter(F.col("unknown_topic") | F.col("payload_mismatch") | F.col("unknown_file"))
     bad.distinct().write.mode("overwrite").parquet(f"{out_dir}/violations")
     conflicts = keyed.filter(F.col("versions") > 1).select("path", "seq")
     flagged.join(conflicts, ["path", "seq"], "left_semi").distinct().write.mode("overwrite").parquet(
         f"{out_dir}/conflicting_duplicates")
-    # Three one-row aggregates side by side.
-    one = F.lit(1).alias("_one")
-    totals = (summary_rows.select("*", one).join(key_rows.select("*", one), "_one")
-              .join(files.select("*", one), "_one"))
-    rules = ["unknown_topic", "payload_mismatch", "duplicate_rows", "conflicting_duplicates", "unknown_file"]
-    return totals.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("violations"))
-        for r in rules])).alias("x")).select("x.*")
+    return row_rules.unionByName(key_rules).unionByName(file_rules)
 
 
 def scan_messages(spark: SparkSession, root: str) -> DataFrame:

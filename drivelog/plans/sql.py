@@ -368,7 +368,31 @@ FROM per p LEFT JOIN ext e USING (dataset) LEFT JOIN handled h USING (dataset) L
 
 DATASET_REPORT_SQL = _dataset_report()
 
+_PAYLOADS = ("image", "steering", "gps", "imu", "gear", "throttle", "brake", "wheel_speed")
+_IMPLIED = " ".join(
+    f"WHEN {_KIND} = '{kind}' THEN {col} IS NOT NULL" for kind, col in schemas.PAYLOAD_OF_KIND.items())
+
+VALIDATE_MESSAGES_SQL = f"""
+WITH flags AS (
+  SELECT path, seq,
+         topic IS NULL OR topic NOT IN ({_list(schemas.ALL_TOPICS)}) AS unknown_topic,
+         ({' + '.join(f'CAST({c} IS NOT NULL AS INT)' for c in _PAYLOADS)}) <> 1
+           OR NOT coalesce(CASE {_IMPLIED} END, false) AS payload_mismatch
+  FROM messages),
+keys AS (SELECT path, seq, count(*) AS copies,
+                count(DISTINCT {{'d': dataset, 't': topic, 'ts': ts_ns, 'r': record_ns, 'f': frame_id,
+                                 'i': image, 's': steering, 'g': gps, 'm': imu, 'e': gear, 'th': throttle,
+                                 'b': brake, 'w': wheel_speed}}) AS versions
+         FROM messages GROUP BY path, seq)
+SELECT 'unknown_topic' AS rule, count(*) FILTER (WHERE unknown_topic) AS violations FROM flags
+UNION ALL SELECT 'payload_mismatch', count(*) FILTER (WHERE payload_mismatch) FROM flags
+UNION ALL SELECT 'duplicate_rows', CAST(sum(copies - 1) AS BIGINT) FROM keys
+UNION ALL SELECT 'conflicting_duplicates', count(*) FILTER (WHERE versions > 1) FROM keys
+UNION ALL SELECT 'unknown_file', count(DISTINCT path) FROM messages WHERE path NOT IN (SELECT path FROM bag_infos)
+"""
+
 STATEMENTS = {
+    "validate_messages": VALIDATE_MESSAGES_SQL,
     "dataset_report": DATASET_REPORT_SQL,
     "ingest_messages": INGEST_MESSAGES_SQL,
     "scan_messages": SCAN_MESSAGES_SQL,
