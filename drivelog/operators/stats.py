@@ -79,3 +79,19 @@ def channel_stats(probed: DataFrame) -> DataFrame:
         F.struct(F.lit("G").alias("channel"), F.col("images"), F.col("mg").alias("mean"), F.sqrt("vg").alias("std")),
         F.struct(F.lit("B").alias("channel"), F.col("images"), F.col("mb").alias("mean"), F.sqrt("vb").alias("std")),
     )).alias("c")).select("c.*").filter(F.col("images") > 0)
+
+
+def arrival_delays(routed: DataFrame, buffer_ns: int) -> DataFrame:
+    """Per ``(dataset, kind)``: how long after its header stamp each message was received.
+
+    ``delay = record_ns - ts_ns``; ``over_buffer`` counts messages delayed by more than
+    ``buffer_ns`` (a streamed frame this late arrives after the reorder buffer released its
+    neighbours) and ``negative`` those received before their stamp (clock skew).
+    """
+    delay = (F.col("record_ns") - F.col("ts_ns")).alias("delay")
+    d = routed.filter(F.col("kind").isNotNull()).select("dataset", "kind", delay)
+    return d.groupBy("dataset", "kind").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("delay").alias("min_delay_ns"),
+        F.max("delay").alias("max_delay_ns"), F.avg("delay").alias("mean_delay_ns"),
+        F.count_if(F.col("delay") > F.lit(buffer_ns)).alias("over_buffer"),
+        F.count_if(F.col("delay") < 0).alias("negative"))

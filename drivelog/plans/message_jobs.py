@@ -208,3 +208,9 @@ def brake_table(spark: SparkSession, root: str) -> DataFrame:
 def dump_counts(spark: SparkSession, root: str) -> DataFrame:
     """Images and non-image messages per dataset, as the dump handles them."""
     return stats.dump_counts(distinct_messages(spark, root, ["dataset", "path", "seq", "topic"]))
+
+
+def arrival_delays(spark: SparkSession, root: str, buffer_ns: int = 240_000_000_000) -> DataFrame:
+    """Receive delay of messages per dataset and sensor kind, against the reorder buffer."""
+    m = distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "record_ns"])
+    return stats.arrival_delays(msg.route_messages(m), buffer_ns)

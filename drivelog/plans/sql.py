@@ -391,7 +391,17 @@ UNION ALL SELECT 'conflicting_duplicates', count(*) FILTER (WHERE versions > 1)
 UNION ALL SELECT 'unknown_file', count(DISTINCT path) FROM messages WHERE path NOT IN (SELECT path FROM bag_infos)
 """
 
+ARRIVAL_DELAYS_SQL = f"""
+SELECT dataset, kind, count(*) AS messages, min(record_ns - ts_ns) AS min_delay_ns,
+       max(record_ns - ts_ns) AS max_delay_ns, avg(record_ns - ts_ns) AS mean_delay_ns,
+       count(*) FILTER (WHERE record_ns - ts_ns > 240000000000) AS over_buffer,
+       count(*) FILTER (WHERE record_ns - ts_ns < 0) AS negative
+FROM (SELECT DISTINCT dataset, path, seq, ts_ns, record_ns, {_KIND} AS kind FROM messages)
+WHERE kind IS NOT NULL GROUP BY dataset, kind
+"""
+
 STATEMENTS = {
+    "arrival_delays": ARRIVAL_DELAYS_SQL,
     "validate_messages": VALIDATE_MESSAGES_SQL,
     "dataset_report": DATASET_REPORT_SQL,
     "ingest_messages": INGEST_MESSAGES_SQL,
