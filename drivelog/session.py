@@ -56,9 +56,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes the ``drivelog`` package importable in executor Python workers (once per app).
 
-    Jobs that run Python in tasks (file writers, the streaming state machine) pickle functions
-    of this package by reference; the package is zipped into the checkpoint folder and added
-    with ``addPyFile``, which distributes it to every executor.
+    Jobs that run Python in tasks pickle functions of this package by reference. The package is
+    zipped in a temporary folder of the driver, and ``addPyFile`` sends it to every executor, so
+    no shared file system is involved.
     """
     import zipfile
 
@@ -66,8 +66,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_root(spark)}/drivelog-py/{app}-{uuid.uuid4().hex[:8]}/drivelog.zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="drivelog-py-"), "drivelog.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
