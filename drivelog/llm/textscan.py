@@ -64,11 +64,11 @@ def _cut(data: np.ndarray, lo: int, table: np.ndarray) -> int:
     return len(data)
 
 
-def scan_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, prefix: int | None = None):
+def scan_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, prefixes: tuple[int, ...] = ()):
     """Yields ``(starts, ends, hashes, heads)`` of the words of each block.
 
     ``table`` gives each byte's form in a word, 0 outside words. A text's end ends a word.
-    ``heads`` are the hashes of the words' first ``prefix`` bytes, or None.
+    ``heads`` are the hashes of the words' first bytes, an array for each number in ``prefixes``.
     """
     lo = 0
     while lo < len(data):
@@ -88,10 +88,10 @@ def scan_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, prefix:
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[:len(part)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        heads = None
-        if prefix:
-            stops = np.minimum(starts + prefix, ends)
-            heads = mix((sums[stops] - sums[starts]) * down[starts] + STEP)
+        heads = []
+        for n in prefixes:
+            stops = np.minimum(starts + n, ends)
+            heads.append(mix((sums[stops] - sums[starts]) * down[starts] + np.uint64(n * int(STEP) & (1 << 64) - 1)))
         yield starts + lo, ends + lo, hashes, heads
         lo = hi
 
