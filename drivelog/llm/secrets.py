@@ -100,6 +100,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
              .select("blob", F.struct("s.start", order.alias("order"), "s.kind", "s.end").alias("span"))
              .filter(F.col("span.order").isNotNull())
              .groupBy("blob").agg(F.array_sort(F.collect_set("span")).alias("spans")))
+    # A written table leaves Spark free to split a blob that very many paths share.
+    found = stage(found, "secret-findings")
     where = versions.select(whole(versions.drop("text"), "version"), blob)
     empty = F.array().cast("array<struct<start: long, order: int, kind: string, end: long>>")
     return where.join(found, "blob", "left").select("version", "blob", F.coalesce("spans", empty).alias("spans"))

@@ -96,14 +96,14 @@ def signatures(texts: list[str | None], samples: int = SAMPLES) -> np.ndarray:
     return out
 
 
-def _signed(rows: list[list[str | None]], samples: int) -> list[list[str]]:
-    prints = [s.tobytes().hex() for s in signatures([t for row in rows for t in row], samples)]
+def _signed(rows: list[list[str | None]], samples: int) -> list[list[bytes]]:
+    prints = [s.tobytes() for s in signatures([t for row in rows for t in row], samples)]
     width = len(rows[0]) if rows else 1
     return [prints[i:i + width] for i in range(0, len(prints), width)]
 
 
 def fingerprints(*texts: Column, samples: int = SAMPLES) -> Column:
-    """The fingerprints of one row's texts, as an array of hexadecimal strings of ``4 * samples`` digits.
+    """The fingerprints of one row's texts, as an array of binary values of ``2 * samples`` bytes.
 
     Equal texts have equal fingerprints. Texts without words, null ones too, have the fingerprint zero.
     """
@@ -114,15 +114,15 @@ def fingerprints(*texts: Column, samples: int = SAMPLES) -> Column:
             size += sum(len(t or "") for t in waiting[-1])
             if size >= TOGETHER:
                 out, waiting, size = out + _signed(waiting, samples), [], 0
-        return pa.array(out + _signed(waiting, samples), pa.list_(pa.string()))
-    return F.arrow_udf(sign, "array<string>")(*texts)
+        return pa.array(out + _signed(waiting, samples), pa.list_(pa.binary()))
+    return F.arrow_udf(sign, "array<binary>")(*texts)
 
 
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    def share(x: str | None, y: str | None) -> float | None:
+    def share(x: bytes | None, y: bytes | None) -> float | None:
         if x is None or y is None:
             return None
-        return float((np.frombuffer(bytes.fromhex(x), np.uint16) == np.frombuffer(bytes.fromhex(y), np.uint16)).mean())
+        return float((np.frombuffer(x, np.uint16) == np.frombuffer(y, np.uint16)).mean())
     return pa.array(map(share, a.to_pylist(), b.to_pylist()), pa.float64())
 
 

@@ -26,6 +26,6 @@ def test_fingerprints_of_odd_texts(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = df.select("doc_id", fingerprints(F.col("text"), F.lit("a")).alias("f")).select(
         "doc_id", F.col("f")[0].alias("f"), likeness(F.col("f")[0], F.col("f")[1]).alias("n")).orderBy("doc_id").collect()
-    assert [len(r.f) for r in rows] == [256] * 8 and rows[0].f == rows[1].f == rows[2].f == "0" * 256
+    assert [len(r.f) for r in rows] == [128] * 8 and rows[0].f == rows[1].f == rows[2].f == bytes(128)
     assert rows[3].f == rows[4].f and rows[3].n == 1 and max(r.n for r in rows if r.doc_id not in (3, 4)) < 0.1
     assert df.limit(0).select(fingerprints(F.col("text"))).count() == 0
