@@ -83,7 +83,8 @@ def pick(features: Features, rows: np.ndarray) -> Features:
     ids, first = features
     sizes = np.diff(first)[rows]
     ends = np.cumsum(sizes)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[:-1][rows] - (ends - sizes), sizes)
+    at = np.repeat((first[:-1][rows] - (ends - sizes)).astype(np.int32), sizes)
+    at += np.arange(len(at), dtype=np.int32)
     return ids[at], np.concatenate([[0], ends])
 
 
@@ -99,8 +100,8 @@ def train(features: Features, target: np.ndarray, width: int, steps: int = 60) -
     """
     ids, first = features
     n, n_yes = len(target), target.sum()
-    owner = np.repeat(np.arange(n), np.diff(first))
-    yes, both = np.bincount(ids, target[owner], width), np.bincount(ids, minlength=width)
+    owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))
+    yes, both = np.bincount(ids[(target > 0)[owner]], minlength=width), np.bincount(ids, minlength=width)
     share, some, rest = both / max(n, 1), max(n_yes, 1), max(n - n_yes, 1)
     error = np.sqrt(share * (1 - share) * (1 / some + 1 / rest)) + 1e-12
     clear = np.abs(yes / some - (both - yes) / rest) > CLEAR * error
@@ -201,11 +202,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_
     sample = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
               .mapInArrow(_sample, "quality int, toxic int, words binary, facts binary"))
     rows = sorted(sample.collect(), key=lambda r: (r.words, r.facts, str(r.quality), str(r.toxic)))
-    words, facts = (_joined([(np.zeros(0, int), np.zeros(1, int)), *[
+    words, facts = (_joined([(np.zeros(0, np.int32), np.zeros(1, int)), *[
         (ids := np.frombuffer(r[name], np.int32), np.array([0, len(ids)])) for r in rows]]) for name in ("words", "facts"))
+    targets = {name: np.array([np.nan if r[name] is None else float(r[name] > 0) for r in rows]) for name in ("quality", "toxic")}
+    del rows
     models, sure = [], []
-    for name in ("quality", "toxic"):
-        target = np.array([np.nan if r[name] is None else float(r[name] > 0) for r in rows])
+    for target in targets.values():
         seen = target[~np.isnan(target)]
         sure.append(len(seen) >= 10 and 0 < seen.sum() < len(seen))
         models.append(co_train(words, facts, target) if sure[-1] else (np.zeros(WORDS), np.zeros(FACTS), 0.0))
