@@ -85,7 +85,7 @@ def raw_check(image: Column) -> tuple[Column, Column]:
               .when(w.isNull() | h.isNull() | (w <= 0) | (h <= 0), F.lit("bad dimensions"))
               .when(step.isNull() | (step < w * ch), F.lit("row step shorter than a row"))
               .when(size < step.cast("long") * h.cast("long"), F.lit("pixel data shorter than step x height"))
-              .when(sniff_format(image["data"]).isNotNull(), F.lit("raw frame holds encoded image bytes")))
+              .when(sniff_format(image["data"]).isNotNull() & probe(image["data"]).isNotNull(), F.lit("raw frame holds encoded image bytes")))
     return ch, reason
 
 

@@ -64,7 +64,7 @@ def interpolate_at(left: DataFrame, messages: DataFrame, leading: float | None,
     """Adds ``angle, torque, speed, lat, long, alt`` interpolated linearly in time at each row.
 
     Per dataset and per column, with ``(t0, v0)`` the last valid sample at or before ``t`` and
-    ``(t1, v1)`` the first after it: ``v0 + (v1 - v0)(t - t0)/(t1 - t0)`` with both, ``v0``
+    ``(t1, v1)`` the first after it, and at equal stamps the latest in ``(path, seq)``: ``v0 + (v1 - v0)(t - t0)/(t1 - t0)`` with both, ``v0``
     with only ``t0``, and ``leading`` (0.0, or NULL) with no ``t0``. Stamp differences are
     taken as integers before conversion.
     """
@@ -73,7 +73,7 @@ def interpolate_at(left: DataFrame, messages: DataFrame, leading: float | None,
     specs = []
     for n in names:
         specs.append(Nearest(f"_p_{n}", f"_ch_{n}", "backward", True))
-        specs.append(Nearest(f"_n_{n}", f"_ch_{n}", "forward", False))
+        specs.append(Nearest(f"_n_{n}", f"_ch_{n}", "forward", False, latest=True))
     attached = asof_attach(left, samples, ["dataset"], "ts_ns", chans, specs, bucket_ns=bucket_ns)
     t = F.col("ts_ns")
     values = []

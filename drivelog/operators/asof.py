@@ -33,13 +33,15 @@ class Nearest:
 
     ``direction`` is ``backward`` (sample stamp before the left stamp) or ``forward`` (after);
     ``inclusive`` admits a sample at exactly the left stamp. At equal sample stamps, backward
-    takes the sample latest in the channel's order fields and forward the earliest.
+    takes the sample latest in the channel's order fields and forward the earliest, or with
+    ``latest`` also the latest.
     """
 
     out: str
     channel: str
     direction: str
     inclusive: bool
+    latest: bool = False
 
 
 def bucket_of(ts_col: str, bucket_ns: int) -> Column:
@@ -79,20 +81,20 @@ def asof_attach(left: DataFrame, samples: DataFrame, by: Sequence[str], ts: str,
     union = lrows.unionByName(srows).withColumn("_b", bucket_of("_t", bucket_ns))
     part = by + ["_b"]
 
-    groups: dict[tuple[str, bool], list[Nearest]] = {}
+    groups: dict[tuple[str, bool, bool], list[Nearest]] = {}
     for s in specs:
         if s.direction not in ("backward", "forward"):
             raise ValueError(f"direction must be backward or forward, not {s.direction!r}")
-        groups.setdefault((s.direction, s.inclusive), []).append(s)
+        groups.setdefault((s.direction, s.inclusive, s.latest), []).append(s)
 
     window_cols = []
-    for (direction, inclusive), group in groups.items():
+    for (direction, inclusive, latest), group in groups.items():
         # At equal stamps a sample is visible to the left row only when it sorts first.
         tag = F.col("_is_sample") if not inclusive else (1 - F.col("_is_sample"))
         if direction == "backward":
             keys = [F.col("_t").asc(), tag.asc()] + [F.col(f"_o_{o}").asc() for o in order]
         else:
-            keys = [F.col("_t").desc(), tag.asc()] + [F.col(f"_o_{o}").desc() for o in order]
+            keys = [F.col("_t").desc(), tag.asc()] + [F.col(f"_o_{o}").asc() if latest else F.col(f"_o_{o}").desc() for o in order]
         w = Window.partitionBy(*part).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         window_cols += [F.last(s.channel, ignorenulls=True).over(w).alias(f"_in_{s.out}") for s in group]
     windowed = union.select("*", *window_cols)
@@ -102,8 +104,14 @@ def asof_attach(left: DataFrame, samples: DataFrame, by: Sequence[str], ts: str,
     # so it adds neither a shuffle nor a sort.
     aggs = []
     for s in specs:
-        agg = F.max if s.direction == "backward" else F.min
-        aggs.append(agg(s.channel).alias(f"_edge_{s.out}"))
+        c = F.col(s.channel)
+        if s.direction == "backward":
+            edge = F.max(c)
+        elif s.latest:
+            edge = F.max_by(c, F.when(c.isNotNull(), F.struct((-c["ts"]).alias("ts"), *[c[o] for o in order])))
+        else:
+            edge = F.min(c)
+        aggs.append(edge.alias(f"_edge_{s.out}"))
     summary = windowed.groupBy(*part).agg(*aggs)
     carry_cols = []
     for s in specs:
@@ -146,9 +154,3 @@ def bucketed_ordinal(df: DataFrame, by: Sequence[str], ts: str, order: Sequence[
                      out: str, start: int = 0) -> DataFrame:
     """``prefix_ordinal`` within ``by`` where ``order`` starts with the stamp ``ts``."""
     return prefix_ordinal(df, by, [bucket_of(ts, bucket_ns)], [F.col(o).asc() for o in order], out, start)
-
-
-def group_counts(df: DataFrame, by: Sequence[str], out: str = "n") -> DataFrame:
-    """Row counts per ``by`` group, joined back onto every row (map-side partial counts)."""
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias(out))
-    return df.join(counts, list(by), "left")

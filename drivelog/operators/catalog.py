@@ -114,7 +114,8 @@ def files_preferring_new_gps(bag_infos: DataFrame) -> DataFrame:
 
 
 def admitted_topic_rows(bag_infos: DataFrame, admission: DataFrame) -> DataFrame:
-    """``dataset, path, start_ns, topic, messages`` per admitted log and listed topic.
+    """``dataset, path, start_ns, topic, messages`` per admitted log and listed topic; a log that lists
+    none has one row with a NULL topic.
 
     The old GPS topic is left out of logs that also list the new one.
     """
@@ -125,15 +126,16 @@ def admitted_topic_rows(bag_infos: DataFrame, admission: DataFrame) -> DataFrame
         F.array_contains(names, schemas.GPS_NEW_TOPIC).alias("has_new_gps"))
     rows = (admission.filter("admitted").select("dataset", "path", "start_ns")
             .join(infos, "path")
-            .select("dataset", "path", "start_ns", "has_new_gps", F.explode("topics").alias("t")))
-    return (rows.filter(~((F.col("t.topic") == schemas.GPS_OLD_TOPIC) & F.col("has_new_gps")))
+            .select("dataset", "path", "start_ns", "has_new_gps", F.explode_outer("topics").alias("t")))
+    old = F.coalesce(F.col("t.topic") == schemas.GPS_OLD_TOPIC, F.lit(False))
+    return (rows.filter(~(old & F.col("has_new_gps")))
             .select("dataset", "path", "start_ns", F.col("t.topic").alias("topic"),
                     F.col("t.messages").alias("messages")))
 
 
 def topic_file_index(bag_infos: DataFrame, admission: DataFrame) -> DataFrame:
     """For each dataset and topic, the admitted files holding it ordered by ``(start, path)``."""
-    rows = admitted_topic_rows(bag_infos, admission)
+    rows = admitted_topic_rows(bag_infos, admission).filter(F.col("topic").isNotNull())
     return (rows.groupBy("dataset", "topic")
             .agg(F.array_sort(F.collect_list(F.struct("start_ns", "path"))).alias("files"))
             .select("dataset", "topic", F.transform("files", lambda f: f["path"]).alias("files")))
@@ -172,16 +174,14 @@ def catalog(bag_files: DataFrame, bag_infos: DataFrame, pattern: str = "*.bag",
     per_dataset = logs.groupBy("dataset").agg(
         F.array_sort(F.collect_list(F.when(ranged, F.struct("path", "start_ns", "end_ns")))).alias("logs"),
         F.bool_or(name_matches(F.col("path"), remap_pattern)).alias("remap"))
-    folded = per_dataset.select(
-        "dataset", "remap",
-        F.map_from_entries(F.transform(admission_fold(F.col("logs"), slack_ns),
-                                       lambda x: F.struct(x["path"], x["admitted"]))).alias("_admitted"))
-    return (logs.join(folded, "dataset", "left")
+    folded = per_dataset.select(F.explode(admission_fold(F.col("logs"), slack_ns)).alias("x")).select(
+        F.col("x.path").alias("path"), F.col("x.admitted").alias("_admitted"))
+    return (logs.join(folded, "path", "left").join(per_dataset.select("dataset", "remap"), "dataset", "left")
             .select(
                 "dataset", "path", "start_ns", "end_ns", "duration_ns",
                 F.coalesce(F.col("messages"), F.lit(0)).alias("messages"),
                 F.when(~ranged, F.lit("empty"))
-                 .when(F.try_element_at(F.col("_admitted"), F.col("path")), F.lit("admitted"))
+                 .when(F.col("_admitted"), F.lit("admitted"))
                  .otherwise(F.lit("orphan")).alias("status"),
                 F.coalesce(F.col("remap"), F.lit(False)).alias("remap"),
                 F.coalesce(F.col("prefer_new_gps"), F.lit(False)).alias("prefer_new_gps")))

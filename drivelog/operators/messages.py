@@ -62,7 +62,7 @@ def swap_cameras(messages: DataFrame, flag: Column, swap: dict[str, str] | None
     for a, b in swap.items():
         prefix = f"/{a}_camera"
         new_topic = F.when(topic.startswith(prefix + "/") | (topic == prefix),
-                           F.concat(F.lit(f"/{b}_camera"), F.substring(topic, len(prefix) + 1, 1 << 20))
+                           F.concat(F.lit(f"/{b}_camera"), F.substr(topic, F.lit(len(prefix) + 1)))
                            ).otherwise(new_topic)
         new_frame = F.when(frame == f"{a}_camera", F.lit(f"{b}_camera")).otherwise(new_frame)
     on = F.coalesce(flag, F.lit(False))
@@ -73,10 +73,9 @@ def swap_cameras(messages: DataFrame, flag: Column, swap: dict[str, str] | None
 def remap_cameras(messages: DataFrame, remap: DataFrame, swap: dict[str, str] | None = None) -> DataFrame:
     """Swaps camera sides of every message in datasets flagged by ``remap`` (``dataset, remap``).
 
-    ``remapped`` tells whether the dataset was swapped. The flag table has one row per
-    dataset, so it is broadcast.
+    ``remapped`` tells whether the dataset was swapped. The flag table has one row per dataset.
     """
-    flagged = messages.join(F.broadcast(remap.select("dataset", "remap")), "dataset", "left")
+    flagged = messages.join(remap.select("dataset", "remap"), "dataset", "left")
     on = F.coalesce(F.col("remap"), F.lit(False))
     return swap_cameras(flagged, on, swap).withColumn("remapped", on).drop("remap")
 
@@ -90,10 +89,10 @@ def drop_old_gps(messages: DataFrame, prefer_new: Column) -> DataFrame:
 def prefer_gps_topic(messages: DataFrame, preferring_paths: DataFrame) -> DataFrame:
     """Drops old-topic GPS messages of files that also carry the new GPS topic.
 
-    ``preferring_paths`` has one row per such file (metadata-sized), so it is broadcast; the
+    ``preferring_paths`` has one row per such file; the
     decision is per file, never per dataset.
     """
-    flags = F.broadcast(preferring_paths.select("path").distinct().withColumn("_prefer_new", F.lit(True)))
+    flags = preferring_paths.select("path").distinct().withColumn("_prefer_new", F.lit(True))
     return drop_old_gps(messages.join(flags, "path", "left"), F.col("_prefer_new")).drop("_prefer_new")
 
 

@@ -46,6 +46,7 @@ def reconcile_counts(expected: DataFrame, read: DataFrame, handled: DataFrame) -
 def label_stats(written: DataFrame) -> DataFrame:
     """Mean, population std, min and max of steering angle, latitude and longitude over the
     samples attached to written examples, before padding; NaN values are excluded.
+    A measure without values has a row with ``n`` 0.
 
     ``written`` carries the ``steer_prev/next`` and ``gps_prev/next`` sample structs.
     """
@@ -58,9 +59,9 @@ def label_stats(written: DataFrame) -> DataFrame:
             F.struct(F.lit("long").alias("measure"), F.col("gps_prev.long").alias("v")),
             F.struct(F.lit("long").alias("measure"), F.col("gps_next.long").alias("v")),
         )).alias("x")).select("x.*")
-    vals = vals.filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    vals = vals.select("measure", F.when(~F.isnan("v"), F.col("v")).alias("v"))
     return vals.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"),
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
 
 

@@ -12,16 +12,6 @@ from drivelog.operators import catalog as cat
 from drivelog.operators import messages as msg
 from drivelog.sources import tables
 
-# Metadata-sized sides (one row per log file or per dataset) are broadcast below this count;
-# beyond it the joins fall back to a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``max_rows``, else ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [tables.read_table(spark, root, n) for n in names]
 
@@ -40,18 +30,18 @@ def file_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_messages(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
-                   select_after_remap: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
+                   select_after_remap: bool = False, columns: Iterable[str] | None = None,
+                   one_gps_topic: bool = True) -> DataFrame:
     """Messages of admitted logs, one per ``(path, seq)``, old GPS dropped where a file has
     both GPS topics, cameras remapped, with ``kind`` and ``side``.
 
     ``topics`` selects topics before remapping (the scan's topic filter) unless
     ``select_after_remap`` is set. ``columns`` limits the payload columns read, so alignment
-    plans never scan image bytes. The per-file table is joined once, broadcast after a
-    row-count check.
+    plans never scan image bytes. The per-file table is joined once. Without ``one_gps_topic``
+    the messages of both GPS topics stay.
     """
     (messages,) = load(spark, root, "messages")
     files = file_table(spark, root).filter(F.col("status") == "admitted").select("path", "remap", "prefer_new_gps")
-    files = broadcast_if_small(files)
     base = ["dataset", "path", "topic", "seq", "ts_ns", "frame_id"]
     keep = base + [c for c in (columns if columns is not None else schemas.PAYLOAD_COLUMNS) if c not in base]
     m = messages.select(*keep)
@@ -59,7 +49,8 @@ def clean_messages(spark: SparkSession, root: str, topics: Iterable[str] | None
     if topics and not select_after_remap:
         m = msg.filter_topics(m, topics)
     m = m.join(files, "path")
-    m = msg.drop_old_gps(m, F.col("prefer_new_gps"))
+    if one_gps_topic:
+        m = msg.drop_old_gps(m, F.col("prefer_new_gps"))
     m = msg.distinct_messages(m)
     m = msg.swap_cameras(m, F.col("remap")).drop("remap", "prefer_new_gps")
     if topics and select_after_remap:

@@ -16,7 +16,8 @@ from drivelog.operators import align, catalog as cat, gate, messages as msg, sta
 from drivelog.operators.asof import DEFAULT_BUCKET_NS
 from drivelog.plans.catalog_jobs import _write_manifests
 from drivelog.plans.common import clean_messages, distinct_messages, frames_of, load
-from drivelog.plans.export_jobs import frame_payloads
+from drivelog.plans.export_jobs import with_images
+from drivelog.plans.message_jobs import camera_rows
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
 from drivelog.sinks.files import read_csv_counts, write_files, write_ordered_csv
@@ -50,11 +51,10 @@ def _report(datasets: DataFrame, counts: DataFrame, names) -> DataFrame:
 def write_sensor_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes the seven sensor tables of every dataset as CSV and reports rows written."""
     out_dir = out_dir or new_output_dir(spark, "tables")
-    m = stage(distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "frame_id",
-                                              *[c for c in schemas.PAYLOAD_COLUMNS if c != "wheel_speed"]]),
-              "table-messages")
-    camera = msg.camera_table(inspect_frames(msg.camera_frames(m)))
-    counts = _write_tables(spark, m.drop("image"), out_dir, SENSOR_KINDS, camera)
+    m = stage(distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "frame_id", *[
+        c for c in schemas.PAYLOAD_COLUMNS if c not in ("image", "wheel_speed")]]), "table-messages")
+    (raw,) = load(spark, root, "messages")
+    counts = _write_tables(spark, m, out_dir, SENSOR_KINDS, stage(camera_rows(raw), "table-frames"))
     return _report(m, counts, ("camera",) + SENSOR_KINDS)
 
 
@@ -71,9 +71,9 @@ def dump_messages_only(spark: SparkSession, root: str, out_dir: str | None = Non
     return _report(admitted, counts, SENSOR_KINDS)
 
 
-def _interpolated_frames(m: DataFrame, frames: DataFrame, bucket_ns: int) -> DataFrame:
+def _interpolated_frames(m: DataFrame, frames: DataFrame, bucket_ns: int, fmt: str = "jpg") -> DataFrame:
     inter = align.interpolate_frames(frames, m, bucket_ns)
-    return inter.withColumn("filename", frame_filename(F.col("side"), F.col("ts_ns")))
+    return inter.withColumn("filename", frame_filename(F.col("side"), F.col("ts_ns"), fmt))
 
 
 def _write_interpolated_csv(rows: DataFrame, path: str) -> None:
@@ -88,11 +88,13 @@ def write_interpolated(spark: SparkSession, root: str, out_dir: str | None = Non
                        bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     """Writes each dataset's interpolated frame table as CSV led by a datetime index."""
     out_dir = out_dir or new_output_dir(spark, "interpolated")
-    m = stage(distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "frame_id", "image",
+    m = stage(distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "frame_id",
                                               "steering", "gps"]), "interp-messages")
-    frames = inspect_frames(msg.camera_frames(m)).select("dataset", "path", "seq", "ts_ns", "frame_id", "side",
-                                                         "width", "height")
-    rows = stage(_interpolated_frames(m.drop("image"), frames, bucket_ns), "interpolated")
+    (raw,) = load(spark, root, "messages")
+    sizes = camera_rows(raw).select("path", "seq", "width", "height")
+    frames = msg.camera_frames(m).join(sizes, ["path", "seq"]).select(
+        "dataset", "path", "seq", "ts_ns", "frame_id", "side", "width", "height")
+    rows = stage(_interpolated_frames(m, frames, bucket_ns), "interpolated")
     _write_interpolated_csv(rows, out_dir)
     counts = read_csv_counts(spark, out_dir)
     bounds = rows.groupBy("dataset").agg(F.min("ts_ns").alias("first_ts_ns"), F.max("ts_ns").alias("last_ts_ns"))
@@ -107,7 +109,7 @@ def dump_dataset(spark: SparkSession, root: str, out_dir: str | None = None, fmt
     bag_files, bag_infos, raw = load(spark, root, "bag_files", "bag_infos", "messages")
     m = stage(clean_messages(spark, root, columns=[c for c in schemas.PAYLOAD_COLUMNS
                                                   if c not in ("image", "wheel_speed")]), "dump-messages")
-    frames = frames_of(m).join(frame_payloads(raw), ["path", "seq"], "left")
+    frames = with_images(frames_of(m), raw)
     inspected = stage(inspect_frames(frames).drop("_probe"), "dump-inspected")
     inspected.filter(~F.col("valid")).select("dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode(
         "overwrite").parquet(f"{out_dir}/quarantine")
@@ -125,7 +127,7 @@ def dump_dataset(spark: SparkSession, root: str, out_dir: str | None = None, fmt
     _write_manifests(bag_infos, bag_files, f"{out_dir}/manifests")
     # Interpolated table of the usable frames, one row per image file.
     keys = owned.select("dataset", "path", "seq", "ts_ns", "frame_id", "side", "width", "height")
-    rows = stage(_interpolated_frames(m, keys, bucket_ns), "dump-interpolated")
+    rows = stage(_interpolated_frames(m, keys, bucket_ns, fmt), "dump-interpolated")
     _write_interpolated_csv(rows, f"{out_dir}/interpolated")
     stats.dump_counts(m).write.mode("overwrite").json(f"{out_dir}/counts")
     return rows.select(*INTERPOLATED)
@@ -141,7 +143,7 @@ def dataset_report(spark: SparkSession, root: str, bucket_ns: int = DEFAULT_BUCK
     extent = cat.dataset_extent(cat.admit_logs(cat.log_catalog(bag_infos))).select("dataset", "start_ns", "end_ns")
     admitted = catalog.filter(F.col("status") == "admitted").select("path")
     counted = stats.dump_counts(msg.distinct_messages(
-        raw.select("dataset", "path", "seq", "topic").join(F.broadcast(admitted), "path", "left_semi")))
+        raw.select("dataset", "path", "seq", "topic").join(admitted, "path", "left_semi")))
     m = stage(clean_messages(spark, root, topics=schemas.PROFILES["export"], columns=["steering", "gps", "gear"]),
               "report-messages")
     gated = gate.gate_and_bracket(frames_of(m), m, bucket_ns=bucket_ns, stage=stage)

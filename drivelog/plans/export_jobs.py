@@ -33,9 +33,14 @@ FEATURES = ["image_timestamp", "image_height", "image_width", "image_channels",
             "steer_angle", "steer_torque", "steer_speed", "gps_timestamp", "gps_lat", "gps_long", "gps_alt"]
 
 
-def frame_payloads(messages: DataFrame) -> DataFrame:
-    """``path, seq, image`` of camera messages, one per key (copies removed)."""
-    return messages.filter(topic_of_kind("camera")).select("path", "seq", "image").dropDuplicates(["path", "seq"])
+def with_images(frames: DataFrame, messages: DataFrame) -> DataFrame:
+    """``frames``, unique in ``(path, seq)``, with their ``image`` from ``messages``.
+
+    Copies are removed after the join, among the images of ``frames`` alone, where the rows of a key
+    already lie together.
+    """
+    images = messages.filter(topic_of_kind("camera")).select("path", "seq", "image")
+    return frames.join(images, ["path", "seq"], "left").dropDuplicates(["path", "seq"])
 
 
 def export_outcomes(spark: SparkSession, root: str, split: str | float = "train", keep: float = 1.0,
@@ -68,7 +73,7 @@ def _outcomes_and_messages(spark: SparkSession, root: str, split, keep, seed, ce
     passing = F.col("kept") & F.col("outcome").isin("train", "validation")
     candidates = drawn.filter(passing)
     (raw,) = load(spark, root, "messages")
-    with_image = candidates.join(frame_payloads(raw), ["path", "seq"], "left")
+    with_image = with_images(candidates, raw)
     inspected = inspect_frames(with_image).withColumn(
         "outcome", F.when(~F.col("valid"), F.lit("invalid")).otherwise(F.col("outcome")))
     rest = drawn.filter(~passing).withColumn("outcome", F.lit("discarded"))
@@ -114,7 +119,7 @@ def build_examples(spark: SparkSession, root: str, fmt: str = "jpg",
     bracketed = bracket_arrays(asof_attach(frames, samples, ["dataset"], "ts_ns", chans, bracket_specs(),
                                            bucket_ns=bucket_ns))
     (raw,) = load(spark, root, "messages")
-    inspected = inspect_frames(bracketed.join(frame_payloads(raw), ["path", "seq"], "left")).filter("valid")
+    inspected = inspect_frames(with_images(bracketed, raw)).filter("valid")
     data, _ = encoded_image(fmt)
     return ex.example_features(inspected, data, fmt).select("dataset", "path", "seq", *FEATURES)
 
@@ -198,20 +203,6 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     return examples
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Example shards written by an export, with the shard name from each file's folder."""
-    from pyspark.sql import types as T
-
-    fields = [f for f in schemas.EXAMPLE_RECORDS.fields if f.name != "shard"]
-    schema = T.StructType([
-        T.StructField("dataset", T.StringType()), T.StructField("path", T.StringType()),
-        T.StructField("seq", T.LongType()), T.StructField("side", T.StringType()),
-        T.StructField("ts_ns", T.LongType()), T.StructField("split", T.StringType()),
-        *[f for f in fields if f.name != "offset"], T.StructField("offset", T.LongType()),
-        T.StructField("shard", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
-
-
 def export_examples(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = "train",
                     keep: float = 1.0, seed: int = 0, per_shard: int = ex.PER_SHARD, fmt: str = "jpg",
                     center_only: bool = False, steering_offset_ns: int = 0, gps_offset_ns: int = 0,

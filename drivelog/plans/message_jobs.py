@@ -3,7 +3,7 @@ unions, ordering, clock shifts, time columns, frame names and the sensor tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivelog import schemas
@@ -28,7 +28,7 @@ def ingest_messages(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     out_dir = out_dir or new_output_dir(spark, "messages")
     clean = clean_messages(spark, root)
-    (clean.repartition("dataset", "kind").write.mode("overwrite")
+    (clean.hint("rebalance", "dataset", "kind").write.mode("overwrite")
      .partitionBy("dataset", "kind").parquet(out_dir))
     landed = spark.read.schema(clean.schema).parquet(out_dir)
     return landed.select(*INGEST_COLUMNS)
@@ -39,7 +39,8 @@ def validate_messages(spark: SparkSession, root: str, out_dir: str | None = None
 
     Rules: unknown_topic, payload_mismatch, duplicate_rows (rows beyond the first of a key),
     conflicting_duplicates (keys whose rows differ), unknown_file (paths without metadata).
-    Quarantined rows keep the first of exact duplicates.
+    The rows beyond the first of exact duplicates are quarantined under ``duplicate_rows``; elsewhere
+    the first of exact duplicates stands for all.
     """
     out_dir = out_dir or new_output_dir(spark, "quarantine")
     bag_infos, messages = load(spark, root, "bag_infos", "messages")
@@ -57,10 +58,11 @@ def validate_messages(spark: SparkSession, root: str, out_dir: str | None = None
                .withColumn("unknown_topic", unknown_topic)
                .withColumn("payload_mismatch", mismatch)
                .withColumn("unknown_file", F.col("_known").isNull())
+               .withColumn("_content", F.xxhash64(*messages.columns))
                .drop("_known", "_kind"))
     keyed = flagged.groupBy("path", "seq").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*[c for c in messages.columns if c not in ("path", "seq")])).alias("versions"))
+        F.count_distinct("_content").alias("versions"))
 
     def rules(df: DataFrame, names: list[str]) -> DataFrame:
         return df.select(F.explode(F.array(*[
@@ -76,16 +78,21 @@ def validate_messages(spark: SparkSession, root: str, out_dir: str | None = None
     file_rules = rules(flagged.filter("unknown_file").agg(F.count_distinct("path").alias("unknown_file")),
                        ["unknown_file"])
     bad = flagged.filter(F.col("unknown_topic") | F.col("payload_mismatch") | F.col("unknown_file"))
-    bad.distinct().write.mode("overwrite").parquet(f"{out_dir}/violations")
+    bad.drop("_content").distinct().write.mode("overwrite").parquet(f"{out_dir}/violations")
+    # All copies of a row beyond its first; copies of one message are few.
+    copy = F.row_number().over(Window.partitionBy("path", "seq", "_content").orderBy("topic"))
+    repeated = flagged.join(keyed.filter(F.col("copies") > F.col("versions")).select("path", "seq"), ["path", "seq"], "left_semi")
+    repeated.withColumn("_copy", copy).filter("_copy > 1").drop("_copy", "_content").write.mode("overwrite").parquet(
+        f"{out_dir}/duplicate_rows")
     conflicts = keyed.filter(F.col("versions") > 1).select("path", "seq")
-    flagged.join(conflicts, ["path", "seq"], "left_semi").distinct().write.mode("overwrite").parquet(
+    flagged.join(conflicts, ["path", "seq"], "left_semi").drop("_content").distinct().write.mode("overwrite").parquet(
         f"{out_dir}/conflicting_duplicates")
     return row_rules.unionByName(key_rules).unionByName(file_rules)
 
 
 def scan_messages(spark: SparkSession, root: str) -> DataFrame:
     """Export-profile messages of admitted logs, header-stamped, cameras remapped."""
-    m = clean_messages(spark, root, topics=schemas.PROFILES["export"], columns=[])
+    m = clean_messages(spark, root, topics=schemas.PROFILES["export"], columns=[], one_gps_topic=False)
     return m.select("dataset", "path", "seq", "topic", "ts_ns", "frame_id")
 
 
@@ -163,9 +170,15 @@ def owners(frames: DataFrame) -> DataFrame:
 
 def camera_table(spark: SparkSession, root: str, fmt: str = "jpg") -> DataFrame:
     """Per frame: stamp, decoded (compressed) or declared (raw) dimensions, frame id, file name."""
-    m = distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "frame_id", "image"])
-    frames = inspect_frames(msg.camera_frames(m))
-    return msg.camera_table(frames, fmt)
+    (messages,) = load(spark, root, "messages")
+    return camera_rows(messages, fmt)
+
+
+def camera_rows(messages: DataFrame, fmt: str = "jpg") -> DataFrame:
+    """The camera table of ``messages``. Images are read where they lie; only the table's small
+    columns are shuffled to remove copies."""
+    frames = msg.camera_frames(messages.select("dataset", "path", "seq", "topic", "ts_ns", "frame_id", "image"))
+    return msg.camera_table(inspect_frames(frames), fmt).dropDuplicates(["path", "seq"])
 
 
 def _sensor(spark: SparkSession, root: str, kind: str, keep_topic: bool = False) -> DataFrame:

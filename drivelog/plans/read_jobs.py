@@ -16,7 +16,7 @@ from drivelog.session import new_output_dir
 def scan_examples(spark: SparkSession, root: str, name: str = "train") -> DataFrame:
     """Records of the shards named ``<name>-*``, numbered in shard name and offset order."""
     (records,) = load(spark, root, "example_records")
-    chosen = ex.select_shards(records.dropDuplicates(["shard", "offset"]), name)
+    chosen = ex.select_shards(records, name)
     return ex.number_records(chosen).select("shard", "offset", "ordinal", "image_timestamp",
                                             "image_frame_id", "image_encoded")
 
@@ -24,12 +24,12 @@ def scan_examples(spark: SparkSession, root: str, name: str = "train") -> DataFr
 def project_examples(spark: SparkSession, root: str) -> DataFrame:
     """Image bytes and stamp, steering angles and stamps, absent features defaulted."""
     (records,) = load(spark, root, "example_records")
-    return ex.project_examples(records.dropDuplicates(["shard", "offset"]))
+    return ex.project_examples(records)
 
 
 def _batched(spark: SparkSession, root: str, name: str, batch_size: int) -> DataFrame:
     (records,) = load(spark, root, "example_records")
-    chosen = stage(ex.number_records(ex.select_shards(records.select("shard", "offset").distinct(), name)),
+    chosen = stage(ex.number_records(ex.select_shards(records.select("shard", "offset"), name)),
                    "numbered-records")
     return ex.batch_records(chosen, chosen.count(), batch_size)
 
@@ -58,7 +58,7 @@ def validated_batches(records: DataFrame, name: str = "train", height: int = 24,
     """
     spark = records.sparkSession
     register_codec(spark)
-    chosen = ex.project_examples(ex.select_shards(records.dropDuplicates(["shard", "offset"]), name))
+    chosen = ex.project_examples(ex.select_shards(records, name))
     p = probe(F.col("image_encoded"))
     shape_ok = F.coalesce((p["height"] == height) & (p["width"] == width) & (p["channels"] == channels),
                           F.lit(False))

@@ -289,7 +289,8 @@ SELECT dataset, path, seq, topic, {_KIND} AS kind, CASE WHEN {_KIND} = 'camera'
 FROM clean
 """
 
-SCAN_MESSAGES_SQL = _CLEAN.replace("{topic_filter}", f"AND topic IN ({_list(schemas.PROFILES['export'])})") + """
+SCAN_MESSAGES_SQL = _CLEAN.replace(
+    f"AND NOT (topic = '{schemas.GPS_OLD_TOPIC}' AND path IN (SELECT path FROM pref))", "").replace("{topic_filter}", f"AND topic IN ({_list(schemas.PROFILES['export'])})") + """
 SELECT dataset, path, seq, topic, ts_ns, frame_id FROM clean
 """
 

@@ -32,6 +32,14 @@ def test_interpolation_and_brackets(spark, width):
     assert got == {5: [10, 10], 10: [10, 10], 15: [10, 20], 20: [10, 20], 30: [20, 40], 50: [40, 40]}
 
 
+@pytest.mark.parametrize("width", WIDTHS)
+def test_interpolation_takes_the_latest_of_tied_samples(spark, width):
+    rows = [steering("d", 1, 10, angle=0.0), steering("d", 2, 30, angle=2.0), steering("d", 3, 30, angle=10.0)]
+    rows += [camera("d", 10, 20), camera("d", 11, 30), camera("d", 12, 40)]
+    m = messages_df(spark, rows)
+    assert _by_ts(align.interpolate_frames(frames_of(m), m, width).collect(), "angle") == {20: 5.0, 30: 10.0, 40: 10.0}
+
+
 @pytest.mark.parametrize("width", WIDTHS)
 def test_gate_threshold(spark, width):
     rows = [steering("d", t, t, speed=0.5 if t == 13 else 1.0) for t in range(1, 31)]

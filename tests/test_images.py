@@ -49,13 +49,14 @@ def test_inspection_and_passthrough(spark, jpeg):
         (9, (None, "bgr8", 4, 2, 12, bytes(20))),
         (10, (None, "yuv422", 4, 2, 8, bytes(16))),
         (11, (None, "bgr8", 4, 2, 12, png(4, 2, 3, 1))),
+        (12, (None, "bgr8", 4, 2, 12, bytes([255, 216, 255]) + bytes(21))),  # pixels that begin like a JPEG
     ]
     df = spark.createDataFrame(rows, f"seq long, image {IMG}")
     out = inspect_frames(df)
     data, passthrough = encoded_image("jpg")
     got = {r["seq"]: r for r in out.select("seq", "valid", "width", "height", "channels", "reason",
                                            passthrough.alias("pass"), data.alias("data")).collect()}
-    assert [s for s, r in sorted(got.items()) if r["valid"]] == [1, 2, 6, 7, 8]
+    assert [s for s, r in sorted(got.items()) if r["valid"]] == [1, 2, 6, 7, 8, 12]
     assert got[1]["pass"] and bytes(got[1]["data"]) == bytes(jpeg)
     assert (got[2]["width"], got[2]["height"], got[2]["channels"]) == (4, 3, 3) and not got[2]["pass"]
     assert got[3]["channels"] == 1 and got[4]["channels"] == 4
