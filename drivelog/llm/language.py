@@ -52,7 +52,7 @@ LETTERS = _letters()
 def _trigrams(column: pa.Array):
     """Yields ``(texts, edges, slots)`` by block: slots of the trigrams of some texts, with each text's first.
 
-    Slot 0 stands for no trigram: one without a letter in its middle, or at the end of a text.
+    Slot 0 stands for no trigram: one without a letter in its middle, or that begins with a text's last byte.
     """
     data, offsets = text_buffer(column)
     for lo in range(0, len(data), BLOCK):
@@ -60,15 +60,16 @@ def _trigrams(column: pa.Array):
         c = LETTERS[data[lo:hi + 2]]
         n = hi - lo
         c = np.concatenate([c, np.full(n + 2 - len(c), 32, np.uint32)])
-        h = (c[:n] * np.uint32(0x9E3779B1) ^ c[1:n + 1] * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) + c[2:] * np.uint32(0x27D4EB2F)
-        slots = 1 + (h ^ h >> np.uint32(15)) % np.uint32(SLOTS - 1)
-        slots[c[1:n + 1] == 32] = 0
         first, last = np.searchsorted(offsets, lo, "right") - 1, np.searchsorted(offsets, hi, "left")
         texts = np.arange(first, last)
         texts = texts[offsets[texts] < offsets[texts + 1]]
-        for back in (1, 2):
-            ends = offsets[texts + 1] - back - lo
-            slots[ends[(ends >= 0) & (ends < n)]] = 0
+        ends = offsets[texts + 1] - lo
+        third = c[2:].copy()
+        third[ends[(ends >= 2) & (ends < n + 2)] - 2] = 32  # what follows a text's last letter is a space
+        h = (c[:n] * np.uint32(0x9E3779B1) ^ c[1:n + 1] * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) + third * np.uint32(0x27D4EB2F)
+        slots = 1 + (h ^ h >> np.uint32(15)) % np.uint32(SLOTS - 1)
+        slots[c[1:n + 1] == 32] = 0
+        slots[ends[(ends >= 1) & (ends <= n)] - 1] = 0
         yield texts, np.maximum(offsets[texts] - lo, 0), slots
 
 
