@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelog.llm.rows import stage_rows, text_mark
-from drivelog.llm.textscan import letters_table, shingle_hashes, text_buffer, word_index
+from drivelog.llm.textscan import letters_table, shingle_hashes, slices, text_buffer, word_index
 from drivelog.plans.staging import stage
 from drivelog.session import ship_package
 
@@ -35,7 +35,7 @@ PLACES = "array<struct<token: long, at: int, first: int, words: array<string>>>"
 
 def _windows(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_buffer(batch.column("text"))
             starts, ends, hashes, first = word_index(data, offsets, TABLE)
             rows = []
@@ -80,7 +80,7 @@ def _hits(hashes: np.ndarray, first: np.ndarray, sizes: list[int], bitmap: np.nd
 
 def _count(sizes: list[int], bitmap: np.ndarray):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             _, _, hashes, first = word_index(*text_buffer(batch.column("text")), TABLE)
             tokens, n = np.unique(_hits(hashes, first, sizes, bitmap)[1], return_counts=True)
             yield pa.record_batch([pa.array(tokens, pa.int64()), pa.array(n, pa.int64())], ["token", "n"])
@@ -89,7 +89,7 @@ def _count(sizes: list[int], bitmap: np.ndarray):
 
 def _find(sizes: list[int], bitmap: np.ndarray, reach: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_buffer(batch.column("text"))
             starts, ends, hashes, first = word_index(data, offsets, TABLE)
             at, tokens = _hits(hashes, first, sizes, bitmap)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelog.llm.rows import text_mark
-from drivelog.llm.textscan import letters_table, scan_words, text_buffer
+from drivelog.llm.textscan import letters_table, scan_words, slices, text_buffer
 from drivelog.session import ship_package
 
 WORDS = 1 << 18
@@ -168,7 +168,7 @@ def _score(models: list):
     used = np.any([w != 0 for w, _, _ in models], 0)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, facts = word_features(batch.column("text"), used), fact_features(batch)
             scores = [pa.array(sigmoid(sums(words, w) + sums(facts, f) + b)) for w, f, b in models]
             yield pa.record_batch([batch.column("doc_id"), batch.column("mark"), *scores], ["doc_id", "mark", "quality", "toxicity"])
@@ -219,7 +219,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         columns = []
         for ids, first in (word_features(batch.column("text")), fact_features(batch)):
             ids = ids.astype(np.int32)

@@ -7,6 +7,7 @@ feature numbers; where a result must be exact, callers compare the words themsel
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -46,6 +47,19 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]] if len(offsets) else data[:0], offsets - offsets[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 2 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, so that arrays made per byte or word stay
+    small. A longer text has a batch of its own."""
+    for batch in batches:
+        ends = text_buffer(batch.column("text"))[1][1:]
+        lo = 0
+        while lo < batch.num_rows:
+            before = int(ends[lo - 1]) if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(lo, hi - lo)
+            lo = hi
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads each value over all 64 bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
