@@ -36,6 +36,12 @@ RAW_ENCODINGS = {"bgr8": 3, "rgb8": 3, "mono8": 1}
 
 PROBE, TRANSCODE, ENCODE_RAW = "drivelog_image_probe", "drivelog_image_transcode", "drivelog_image_encode_raw"
 EXAMPLE_RECORD = "drivelog_example_record"
+SHARD_CHECK = "drivelog_shard_check"
+SHARD_CHECK_TYPE = T.StructType([
+    T.StructField("records", T.LongType()),
+    T.StructField("crc_failures", T.LongType()),
+    T.StructField("truncated", T.BooleanType()),
+])
 
 
 def register_codec(spark: SparkSession) -> None:
@@ -46,6 +52,7 @@ def register_codec(spark: SparkSession) -> None:
         raise FileNotFoundError(f"{JAR} is missing; build it with drivelog/codec/build.sh")
     spark.sql(f"ADD JAR '{JAR}'")
     _register_once_per_row(spark, PROBE, "drivelog.codec.ImageCodec$Probe", PROBE_TYPE)
+    _register_once_per_row(spark, SHARD_CHECK, "drivelog.codec.ShardCheck", SHARD_CHECK_TYPE)
     spark.udf.registerJavaFunction(TRANSCODE, "drivelog.codec.ImageCodec$Transcode", T.BinaryType())
     spark.udf.registerJavaFunction(ENCODE_RAW, "drivelog.codec.ImageCodec$EncodeRaw", RAW_TYPE)
     spark.udf.registerJavaFunction(EXAMPLE_RECORD, "drivelog.codec.ExampleRecord", T.BinaryType())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from drivelog import schemas
 from drivelog.functions.paths import dataset_of, file_name, name_matches
+from drivelog.operators.messages import drop_old_gps, swap_cameras
 
 ADMIT_SLACK_NS = 600_000_000_000
 
@@ -153,6 +154,45 @@ def expected_counts(bag_infos: DataFrame, admission: DataFrame) -> DataFrame:
     )
 
 
+def profile_counts(files: DataFrame, bag_infos: DataFrame, messages: DataFrame) -> DataFrame:
+    """What the metadata promises and what the messages hold, per dataset with an admitted log and reading profile.
+
+    ``files`` is the catalog. Both sides go through the same steps: the old GPS topic is skipped in logs that also list
+    the new one, and cameras are swapped where they must be before a profile selects its topics.
+    """
+    admitted = files.filter(F.col("status") == "admitted").select("path", "dataset", "remap", "prefer_new_gps")
+    zero = F.lit(0).cast("long")
+    listed = (bag_infos.select("path", F.explode_outer("topics").alias("t"))
+              .select("path", F.col("t.topic").alias("topic"), F.coalesce("t.messages", zero).alias("expected"), zero.alias("read")))
+    held = (messages.select("path", "seq", "topic").distinct().groupBy("path", "topic")
+            .agg(F.count(F.lit(1)).alias("read")).select("path", "topic", zero.alias("expected"), "read"))
+    counts = drop_old_gps(listed.unionByName(held).join(admitted, "path"), F.col("prefer_new_gps"))
+    counts = swap_cameras(counts.withColumn("frame_id", F.lit("")), F.col("remap"))
+    topic = F.col("topic")
+
+    def totals(name: str, topics: tuple[str, ...]) -> Column:
+        def total(column: str, chosen) -> Column:
+            return F.sum(F.when(topic.isin(*chosen), F.col(column)).otherwise(0))
+
+        images = [t for t in topics if t in schemas.CAMERA_TOPICS]
+        none = F.sum(zero)
+        return F.struct(F.lit(name).alias("profile"), total("expected", topics).alias("expected_messages"),
+                        total("read", topics).alias("read_messages"),
+                        (total("expected", images) if images else none).alias("expected_images"),
+                        (total("read", images) if images else none).alias("read_images"))
+
+    out = counts.groupBy("dataset").agg(F.array(*[totals(n, t) for n, t in schemas.PROFILES.items()]).alias("profiles"))
+    return out.select("dataset", F.inline("profiles")).withColumn(
+        "matches", (F.col("expected_messages") == F.col("read_messages")) & (F.col("expected_images") == F.col("read_images")))
+
+
+def expected_profile(files: DataFrame, bag_infos: DataFrame, profile: str) -> DataFrame:
+    """``expected_messages`` and ``expected_images`` of one reading profile per dataset, from metadata alone."""
+    none = bag_infos.select("path", F.lit(0).cast("long").alias("seq"), F.lit("").alias("topic")).filter(F.lit(False))
+    return profile_counts(files, bag_infos, none).filter(F.col("profile") == profile).select(
+        "dataset", "expected_messages", "expected_images")
+
+
 def catalog(bag_files: DataFrame, bag_infos: DataFrame, pattern: str = "*.bag",
             remap_pattern: str = schemas.REMAP_GLOB, slack_ns: int = ADMIT_SLACK_NS) -> DataFrame:
     """One row per log file with its range, message count, status, remap and GPS preference.
@@ -189,12 +229,13 @@ def catalog(bag_files: DataFrame, bag_infos: DataFrame, pattern: str = "*.bag",
 
 def manifest_rows(bag_infos: DataFrame, bag_files: DataFrame, slack_ns: int = ADMIT_SLACK_NS,
                   remap_pattern: str = schemas.REMAP_GLOB) -> DataFrame:
-    """One manifest per admitted log: ``dataset, path, file, start_ns, end_ns, messages, remap``.
+    """One manifest per admitted log: where it goes (``dataset, file``) and the log's whole metadata.
 
     ``file`` is the log's file name with its extension replaced by ``.yaml``, under the
-    dataset's directory.
+    dataset's directory. Topics stay as they are listed.
     """
-    logs = log_catalog(bag_infos)
+    logs = log_catalog(bag_infos).select("dataset", "path", "start_ns", "end_ns", "duration_ns").join(
+        bag_infos.select("path", "version", "size", "messages", "compression", "indexed", "topics"), "path")
     admission = admit_logs(logs, slack_ns).filter("admitted").select("path")
     remap = remapped_datasets(bag_files.filter(name_matches(F.col("path"), "*.bag")).select("path"), remap_pattern)
     stem = F.regexp_replace(file_name(F.col("path")), r"\.[^.]*$", "")
@@ -203,5 +244,5 @@ def manifest_rows(bag_infos: DataFrame, bag_files: DataFrame, slack_ns: int = AD
             .select("dataset", "path",
                     F.when(F.col("dataset") == ".", F.concat(stem, F.lit(".yaml")))
                      .otherwise(F.concat_ws("/", F.col("dataset"), F.concat(stem, F.lit(".yaml")))).alias("file"),
-                    "start_ns", "end_ns", "duration_ns", "messages", "topics",
+                    "version", "start_ns", "end_ns", "duration_ns", "size", "messages", "compression", "indexed", "topics",
                     F.coalesce(F.col("remap"), F.lit(False)).alias("remap")))

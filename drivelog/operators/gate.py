@@ -17,6 +17,8 @@ holds a whole drive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,14 +69,14 @@ def judged_samples(frames: DataFrame, messages: DataFrame, min_speed: float = MI
     return owned.withColumn("good", F.col("frame").isNotNull() & forward & moving)
 
 
-def sample_runs(judged: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
-    """Adds ``ordinal``, ``run`` (consecutive good samples ending here) and ``run_before``.
+def sample_runs(judged: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS, by: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Adds ``ordinal``, ``run`` (consecutive good samples ending here) and ``run_before``, within ``by``.
 
     Within a time bucket, a running max gives the bucket-local ordinal of the last bad sample;
     bucket counts and last bad ordinals are prefix-carried over the small per-bucket table.
     """
     b = judged.withColumn("_b", bucket_of("ts_ns", bucket_ns))
-    part = ["dataset", "_b"]
+    part = [*by, "_b"]
     w = Window.partitionBy(*part).orderBy("ts_ns", "path", "seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -83,7 +85,7 @@ def sample_runs(judged: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFr
              .withColumn("_last_bad", F.max("_bad_local").over(upto))
              .withColumn("_prev_bad", F.max("_bad_local").over(before)))
     summary = local.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.max("_bad_local").alias("_bucket_bad"))
-    prior = Window.partitionBy("dataset").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = (summary.withColumn("_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0)).cast("long"))
                .withColumn("_abs_bad", F.col("_offset") + F.col("_bucket_bad"))
                .withColumn("_carry_bad", F.max("_abs_bad").over(prior))
@@ -124,6 +126,31 @@ def gate_and_bracket(frames: DataFrame, messages: DataFrame, min_speed: float =
     return attached.withColumn("run", run).withColumn("kept", run >= F.lit(min_run))
 
 
+def gate_sensitivity(frames: DataFrame, messages: DataFrame, min_speeds: Sequence[float], run_lengths: Sequence[int],
+                     reverse_gear: int = REVERSE_GEAR, bucket_ns: int = DEFAULT_BUCKET_NS, stage=None) -> DataFrame:
+    """Frames of each dataset, and how many the gate would keep, for every pair of thresholds.
+
+    Here a sample is bad only when its speed is known to be below ``min_speed`` or its gear to be at most
+    ``reverse_gear``, so that missing values don't hide what a threshold does.
+    """
+    speeds = F.explode(F.array(*[F.lit(float(s)) for s in min_speeds])).alias("min_speed")
+    by = ["dataset", "min_speed"]
+    judged = judged_samples(frames, messages, reverse_gear=reverse_gear, bucket_ns=bucket_ns, stage=stage)
+    bad = (F.coalesce(F.col("speed") < F.col("min_speed"), F.lit(False))
+           | F.coalesce(F.col("frame.gear_state") <= reverse_gear, F.lit(False)))
+    tried = judged.filter(F.col("frame").isNotNull()).select("dataset", "ts_ns", "path", "seq", "speed", "frame", speeds)
+    runs = sample_runs(tried.withColumn("good", ~bad), bucket_ns, by).select(
+        *by, "ts_ns", "path", "seq", sample_struct(F.col("run")).alias("_steer"))
+    stamps = frames.groupBy("dataset", "ts_ns").agg(F.count(F.lit(1)).alias("n")).select("*", speeds)
+    attached = asof_attach(stamps, runs, by, "ts_ns", ["_steer"], [Nearest("steer_prev", "_steer", "backward", False)],
+                           bucket_ns=bucket_ns)
+    run = F.coalesce("steer_prev.run", F.lit(0))
+    kept = F.array(*[F.struct(F.lit(r).cast("long").alias("run_length"), F.sum(F.when(run >= r, F.col("n")).otherwise(0)).alias("kept"))
+                     for r in run_lengths])
+    return (attached.groupBy(*by).agg(F.sum("n").alias("frames"), kept.alias("kept"))
+            .select(*by, "frames", F.inline("kept")).select(*by, "run_length", "frames", "kept"))
+
+
 def gate_transitions(judged_runs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """Each opening (``enable``) and closing (``disable``) of the gate over judged samples.
 

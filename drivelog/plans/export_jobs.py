@@ -20,12 +20,11 @@ from drivelog.operators.align import bracket_arrays
 from drivelog.operators.asof import DEFAULT_BUCKET_NS
 from drivelog.operators.gate import gate_and_bracket
 from drivelog.operators.messages import camera_frames, shift_clocks, topic_of_kind
-from drivelog.plans.common import clean_messages, distinct_messages, frames_of, load
+from drivelog.plans.common import clean_messages, distinct_messages, file_table, frames_of, load
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
 from drivelog.sinks.files import write_shards
 from drivelog.sinks.tfrecord import write_tfrecord_shards
-from drivelog.sources.tfrecord import read_tfrecord_shards
 
 EXAMPLE_INDEX = ["dataset", "path", "seq", "side", "ts_ns", "split", "shard", "offset"]
 FEATURES = ["image_timestamp", "image_height", "image_width", "image_channels", "image_dataset_id",
@@ -59,10 +58,10 @@ def _outcomes_and_messages(spark: SparkSession, root: str, split, keep, seed, ce
     for validation), else ``invalid`` (image fails inspection), else the split name. Frames
     reaching inspection carry ``image`` and the inspection columns. Clock offsets shift steering
     and gear stamps (``steering_offset_ns``) and GPS stamps (``gps_offset_ns``) before the gate,
-    so examples carry the shifted stamps.
+    so examples carry the shifted stamps. A pure validation export reads only the center camera.
     """
     m = clean_messages(spark, root, topics=schemas.PROFILES["export"], columns=["steering", "gps", "gear"])
-    if center_only:
+    if center_only or split == "validation":
         m = m.filter(~topic_of_kind("camera") | F.col("topic").isin(*schemas.CENTER_CAMERA_TOPICS))
     if steering_offset_ns or gps_offset_ns:
         m = shift_clocks(m, steering_offset_ns, gps_offset_ns)
@@ -130,6 +129,13 @@ def export_counts(spark: SparkSession, root: str, split: str | float = 0.2, keep
     return stats.outcome_counts(export_outcomes(spark, root, split, keep, seed))
 
 
+def _expected(spark: SparkSession, root: str, center_only: bool) -> DataFrame:
+    """What the metadata promises to an export that reads all cameras, or only the center one."""
+    (bag_infos,) = load(spark, root, "bag_infos")
+    counts = cat.expected_profile(file_table(spark, root), bag_infos, "export_center" if center_only else "export")
+    return counts.select("dataset", F.col("expected_messages").alias("export_messages"), F.col("expected_images").alias("images"))
+
+
 def _read_counts(spark: SparkSession, root: str) -> DataFrame:
     m = clean_messages(spark, root, topics=schemas.PROFILES["export"], columns=[])
     return m.groupBy("dataset").agg(F.count(F.lit(1)).alias("read_messages"))
@@ -171,8 +177,8 @@ def assign_shards(spark: SparkSession, root: str, per_shard: int = 100, split: s
 
 def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per_shard, center_only,
             fmt: str = "jpg", shard_format: str = "tfrecord", steering_offset_ns: int = 0,
-            gps_offset_ns: int = 0) -> DataFrame:
-    """Runs one export into ``out_dir`` and returns the written examples (index and features).
+            gps_offset_ns: int = 0) -> tuple[DataFrame, DataFrame | None]:
+    """Runs one export into ``out_dir``; returns the written examples (index and features) and the shard files written.
 
     Shards are ``records/<split>-NNNNN-of-MMMMM`` TFRecord files, or with ``shard_format`` set
     to ``parquet`` one Parquet folder per shard. The returned examples are recomputed from the
@@ -185,8 +191,9 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     outcomes.filter(F.col("outcome") == "invalid").select(
         "dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     examples = written_examples(outcomes, per_shard, fmt).select(*EXAMPLE_INDEX, *FEATURES)
+    files = None
     if shard_format == "tfrecord":
-        stage(write_tfrecord_shards(examples, f"{out_dir}/records", FEATURES), "shards-written")
+        files = stage(write_tfrecord_shards(examples, f"{out_dir}/records", FEATURES), "shards-written")
     elif shard_format == "parquet":
         write_shards(examples, f"{out_dir}/records")
     else:
@@ -194,13 +201,12 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     stats.outcome_counts(outcomes).write.mode("overwrite").json(f"{out_dir}/counts")
     written = outcomes.filter(F.col("outcome").isin("train", "validation"))
     stats.label_stats(written).write.mode("overwrite").json(f"{out_dir}/label_stats")
-    (bag_infos,) = load(spark, root, "bag_infos")
-    expected = cat.expected_counts(bag_infos, cat.admit_logs(cat.log_catalog(bag_infos)))
+    expected = _expected(spark, root, center_only or split == "validation")
     handled = (outcomes.filter(F.col("outcome") != "invalid").groupBy("dataset")
                .agg(F.count(F.lit(1)).alias("handled_images")))
     read = messages.groupBy("dataset").agg(F.count(F.lit(1)).alias("read_messages"))
     stats.reconcile_counts(expected, read, handled).write.mode("overwrite").json(f"{out_dir}/reconcile")
-    return examples
+    return examples, files
 
 
 def export_examples(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = "train",
@@ -214,32 +220,36 @@ def export_examples(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     out_dir = out_dir or new_output_dir(spark, "export")
     return _export(spark, root, out_dir, split, keep, seed, per_shard, center_only, fmt, shard_format,
-                   steering_offset_ns, gps_offset_ns).select(*EXAMPLE_INDEX)
+                   steering_offset_ns, gps_offset_ns)[0].select(*EXAMPLE_INDEX)
 
 
 def export_center_only(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = 0.2,
                        keep: float = 1.0, seed: int = 0, per_shard: int = 100) -> DataFrame:
     """The export with only the center camera read (after remapping)."""
     out_dir = out_dir or new_output_dir(spark, "export-center")
-    return _export(spark, root, out_dir, split, keep, seed, per_shard, True).select(*EXAMPLE_INDEX)
+    return _export(spark, root, out_dir, split, keep, seed, per_shard, True)[0].select(*EXAMPLE_INDEX)
+
+
+def export_validation(spark: SparkSession, root: str, out_dir: str | None = None, keep: float = 1.0, seed: int = 0,
+                      per_shard: int = 100) -> DataFrame:
+    """A validation set of all recordings, from center cameras alone."""
+    out_dir = out_dir or new_output_dir(spark, "export-validation")
+    return _export(spark, root, out_dir, "validation", keep, seed, per_shard, True)[0].select(
+        "dataset", "path", "seq", "ts_ns", "shard", "offset")
 
 
 def write_examples(spark: SparkSession, root: str, out_dir: str | None = None, per_shard: int = 100,
                    split: str | float = 0.2, keep: float = 1.0, seed: int = 0) -> DataFrame:
     """Writes each split's examples into numbered shard files; one row per file written."""
     out_dir = out_dir or new_output_dir(spark, "examples")
-    _export(spark, root, out_dir, split, keep, seed, per_shard, False)
-    shards = read_tfrecord_shards(spark, f"{out_dir}/records")
-    return shards.groupBy("shard").agg(F.count(F.lit(1)).alias("records"),
-                                       F.min("image_timestamp").alias("first_ts_ns"),
-                                       F.max("image_timestamp").alias("last_ts_ns"))
+    files = _export(spark, root, out_dir, split, keep, seed, per_shard, False)[1]
+    return files.select("shard", "records", "first_ts_ns", "last_ts_ns")
 
 
-def channel_stats(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = "train",
-                  keep: float = 1.0, seed: int = 0) -> DataFrame:
+def channel_stats(spark: SparkSession, root: str, split: str | float = "train", keep: float = 1.0, seed: int = 0,
+                  fmt: str = "jpg") -> DataFrame:
     """Per-channel RGB mean and standard deviation over the images an export writes."""
     register_codec(spark)
-    out_dir = out_dir or new_output_dir(spark, "export-images")
-    _export(spark, root, out_dir, split, keep, seed, ex.PER_SHARD, False)
-    shards = read_tfrecord_shards(spark, f"{out_dir}/records")
-    return stats.channel_stats(shards.select(probe(F.col("image_encoded")).alias("probe")))
+    written = export_outcomes(spark, root, split, keep, seed).filter(F.col("outcome").isin("train", "validation"))
+    data, _ = encoded_image(fmt)
+    return stats.channel_stats(written.select(probe(data).alias("probe")))

@@ -173,9 +173,17 @@ EXAMPLE_RECORDS = T.StructType([
     T.StructField("gps_alt", T.ArrayType(T.FloatType())),
 ])
 
+SHARD_FILES = T.StructType([*BAG_FILES.fields, T.StructField("content", T.BinaryType())])
+SHARD_PLANS = T.StructType([
+    T.StructField("shard", T.StringType()),
+    T.StructField("records", T.LongType()),
+])
+
 TABLES = {
     "bag_files": BAG_FILES,
     "bag_infos": BAG_INFOS,
     "messages": MESSAGES,
     "example_records": EXAMPLE_RECORDS,
+    "shard_files": SHARD_FILES,
+    "shard_plans": SHARD_PLANS,
 }

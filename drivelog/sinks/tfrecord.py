@@ -19,15 +19,16 @@ from pyspark.sql import types as T
 
 from drivelog.functions.images import EXAMPLE_RECORD, register_codec
 from drivelog.session import ship_package
-from drivelog.sinks.files import _filesystem
+from drivelog.sinks.files import _filesystem, discard
 
 WRITTEN = T.StructType([T.StructField("shard", T.StringType()), T.StructField("records", T.LongType()),
-                        T.StructField("bytes", T.LongType())])
+                        T.StructField("bytes", T.LongType()), T.StructField("first_ts_ns", T.LongType()),
+                        T.StructField("last_ts_ns", T.LongType())])
 
 
 def write_tfrecord_shards(examples: DataFrame, path: str, features: list[str]) -> DataFrame:
     """Writes ``examples`` (``shard``, ``offset`` and the ``features`` columns) as one TFRecord
-    file per shard; returns ``shard, records, bytes`` per file written (lazily)."""
+    file per shard; returns ``shard, records, bytes`` and the first and last image stamp per file written (lazily)."""
     spark = examples.sparkSession
     register_codec(spark)
     ship_package(spark)
@@ -35,7 +36,7 @@ def write_tfrecord_shards(examples: DataFrame, path: str, features: list[str]) -
     filesystem, base = _filesystem(root)
     filesystem.create_dir(base, recursive=True)
     framed = (examples.repartition("shard").sortWithinPartitions("shard", "offset")
-              .select("shard", F.call_function(EXAMPLE_RECORD, F.struct(*features)).alias("record")))
+              .select("shard", "image_timestamp", F.call_function(EXAMPLE_RECORD, F.struct(*features)).alias("record")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = []
@@ -47,22 +48,29 @@ def write_tfrecord_shards(examples: DataFrame, path: str, features: list[str]) -
                 return
             state["out"].close()
             state["fs"].move(state["tmp"], state["final"])
-            done.append((current, state["records"], state["bytes"]))
+            done.append((current, state["records"], state["bytes"], state["first"], state["last"]))
 
-        for pdf in batches:
-            for shard, record in zip(pdf["shard"], pdf["record"]):
-                if shard != current:
-                    finish()
-                    current = shard
-                    fs, final = _filesystem(f"{root}/{shard}")
-                    fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                    tmp = f"{final}.tmp-{uuid.uuid4().hex}"
-                    state.update(fs=fs, final=final, tmp=tmp, out=fs.open_output_stream(tmp), records=0, bytes=0)
-                data = bytes(record)
-                state["out"].write(data)
-                state["records"] += 1
-                state["bytes"] += len(data)
-        finish()
-        yield pd.DataFrame(done, columns=["shard", "records", "bytes"]).astype({"records": "int64", "bytes": "int64"})
+        try:
+            for pdf in batches:
+                for shard, ts, record in zip(pdf["shard"], pdf["image_timestamp"], pdf["record"]):
+                    if shard != current:
+                        finish()
+                        current = shard
+                        fs, final = _filesystem(f"{root}/{shard}")
+                        fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
+                        tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+                        state.update(fs=fs, final=final, tmp=tmp, out=fs.open_output_stream(tmp), records=0, bytes=0, first=ts, last=ts)
+                    data = bytes(record)
+                    state["out"].write(data)
+                    state["records"] += 1
+                    state["bytes"] += len(data)
+                    state["first"], state["last"] = min(state["first"], ts), max(state["last"], ts)
+            finish()
+        except BaseException:
+            if state:
+                discard(state["fs"], state["tmp"])
+            raise
+        columns = WRITTEN.fieldNames()
+        yield pd.DataFrame(done, columns=columns).astype({c: "int64" for c in columns[1:]})
 
     return framed.mapInPandas(write, WRITTEN)

@@ -1,6 +1,6 @@
 """Structured Streaming form of the export: reorder, gate and bracket per dataset as messages
 arrive, flush at each dataset's end marker. See ``drivelog.streaming.align``."""
 
-from drivelog.streaming.jobs import stream_align, stream_export, stream_flush, stream_reorder
+from drivelog.streaming.jobs import stream_align, stream_export, stream_flush, stream_late_report, stream_reorder
 
-__all__ = ["stream_align", "stream_export", "stream_flush", "stream_reorder"]
+__all__ = ["stream_align", "stream_export", "stream_flush", "stream_late_report", "stream_reorder"]

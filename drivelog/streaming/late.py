@@ -1,0 +1,49 @@
+"""Late frames by minute of arrival, counted while messages arrive.
+
+State per dataset is the newest frame stamp and, for each log, the highest ``seq`` seen, by which
+copies are known also when they come in a later micro-batch.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+from drivelog.streaming.align import BUFFER_NS
+
+MINUTE_NS = 60_000_000_000
+
+COUNTS = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("minute_ns", T.LongType()),
+    T.StructField("frames", T.LongType()),
+    T.StructField("late", T.LongType()),
+    T.StructField("max_behind_ns", T.LongType()),
+    T.StructField("sum_behind_ns", T.LongType()),
+])
+
+
+def count_late(key: tuple, batches: Iterator[pd.DataFrame], state, buffer_ns: int = BUFFER_NS) -> Iterator[pd.DataFrame]:
+    """The ``applyInPandasWithState`` function: counts of one dataset's frames in one micro-batch, by minute."""
+    newest, seen = pickle.loads(state.get[0]) if state.exists else (None, {})
+    parts = [b.loc[b["kind"] == "camera", ["path", "seq", "ts_ns", "record_ns"]] for b in batches]
+    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["path", "seq"])
+    rows = rows[rows["seq"] > rows["path"].map(seen).fillna(-1)].sort_values(["record_ns", "path", "seq"])
+    if rows.empty:
+        return
+    ts = rows["ts_ns"].to_numpy(np.int64)
+    first = ts[0] if newest is None else newest
+    before = np.maximum.accumulate(np.concatenate([[first], ts]))
+    behind = before[:-1] - ts
+    late = behind > buffer_ns
+    state.update((pickle.dumps((int(before[-1]), seen | rows.groupby("path")["seq"].max().to_dict())),))
+    minutes = pd.DataFrame({"minute_ns": rows["record_ns"].to_numpy() // MINUTE_NS * MINUTE_NS, "frames": 1, "late": late.astype(np.int64),
+                            "max_behind_ns": np.where(late, behind, 0), "sum_behind_ns": np.where(late, behind, 0)})
+    out = minutes.groupby("minute_ns", as_index=False).agg(
+        {"frames": "sum", "late": "sum", "max_behind_ns": "max", "sum_behind_ns": "sum"})
+    out.insert(0, "dataset", key[0])
+    yield out
