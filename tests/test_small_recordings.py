@@ -4,7 +4,7 @@ import pytest
 
 from drivelog import schemas
 from drivelog.operators import catalog as cat
-from drivelog.plans import export_jobs, message_jobs
+from drivelog.plans import catalog_jobs, export_jobs, message_jobs
 
 from tests.builders import BASE, camera, message, messages_df, steering
 
@@ -50,3 +50,18 @@ def test_logs_without_topics_are_expected_to_hold_nothing(spark, root):
 def test_counts_match_on_an_intact_recording(spark, root):
     rows = {r.dataset: r for r in export_jobs.reconcile_counts(spark, root).collect()}
     assert rows["d"].messages_match and rows["d"].images_match and rows["e"].messages_match
+
+
+def test_profiles_on_an_intact_recording(spark, root):
+    rows = {(r.dataset, r.profile): tuple(r)[2:] for r in catalog_jobs.profile_reconciliation(spark, root).collect()}
+    assert len(rows) == 8 and all(rows["e", p] == (0, 0, 0, 0, True) for p in schemas.PROFILES)
+    assert rows["d", "dump"] == rows["d", "export"] == rows["d", "export_center"] == (3, 3, 1, 1, True)
+    assert rows["d", "messages_only"] == (2, 2, 0, 0, True)
+
+
+def test_manifests_hold_the_whole_metadata(spark, root, tmp_path):
+    got = {r.path: r for r in catalog_jobs.manifest_contents(spark, root, str(tmp_path / "m")).collect()}
+    infos = {r.path: r for r in spark.read.parquet(f"{root}/bag_infos.parquet").collect()}
+    assert got.keys() == infos.keys() and got["d/a.bag"].version == "2.0" and not got["d/a.bag"].remap
+    for path, info in infos.items():
+        assert all(got[path][c] == info[c] for c in ("version", "size", "messages", "compression", "indexed", "topics"))
