@@ -32,13 +32,13 @@ FEATURES = ["image_timestamp", "image_height", "image_width", "image_channels",
             "steer_angle", "steer_torque", "steer_speed", "gps_timestamp", "gps_lat", "gps_long", "gps_alt"]
 
 
-def with_images(frames: DataFrame, messages: DataFrame) -> DataFrame:
-    """``frames``, unique in ``(path, seq)``, with their ``image`` from ``messages``.
+def with_images(frames: DataFrame, messages: DataFrame, *more: str) -> DataFrame:
+    """``frames``, unique in ``(path, seq)``, with their ``image`` (and the columns ``more``) from ``messages``.
 
     Copies are removed after the join, among the images of ``frames`` alone, where the rows of a key
     already lie together.
     """
-    images = messages.filter(topic_of_kind("camera")).select("path", "seq", "image")
+    images = messages.filter(topic_of_kind("camera")).select("path", "seq", "image", *more)
     return frames.join(images, ["path", "seq"], "left").dropDuplicates(["path", "seq"])
 
 

@@ -9,14 +9,29 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from drivelog.session import checkpoint_root
 
+_WRITTEN: dict[str, list[str]] = {}
 
-def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+
+def stage(df: DataFrame, label: str = "stage", *partition_by: str) -> DataFrame:
     """Writes ``df`` as Parquet under the checkpoint folder and returns it read back."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/drivelog-stage/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_stages(spark: SparkSession) -> int:
+    """Deletes the stages that this application has written, and returns their number.
+
+    Results that read them must have been written or collected before.
+    """
+    paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return len(paths)
