@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from drivelog import schemas
 from drivelog.functions import timecols
-from drivelog.functions.images import encoded_image, inspect_frames
 from drivelog.functions.paths import frame_filename
 from drivelog.operators import align, catalog as cat, gate, messages as msg, stats
 from drivelog.operators.asof import DEFAULT_BUCKET_NS
 from drivelog.plans.catalog_jobs import _write_manifests
 from drivelog.plans.common import clean_messages, distinct_messages, frames_of, load
-from drivelog.plans.export_jobs import with_images
+from drivelog.plans.image_jobs import inspected, named_frames, write_images
 from drivelog.plans.message_jobs import camera_rows
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
-from drivelog.sinks.files import read_csv_counts, write_files, write_ordered_csv
+from drivelog.sinks.files import read_csv_counts, write_ordered_csv
 
 SENSOR_KINDS = ("steering", "gps", "imu", "throttle", "brake", "gear")
 INTERPOLATED = ["dataset", "ts_ns", "width", "height", "frame_id", "filename", "angle", "torque", "speed",
@@ -109,20 +108,13 @@ def dump_dataset(spark: SparkSession, root: str, out_dir: str | None = None, fmt
     bag_files, bag_infos, raw = load(spark, root, "bag_files", "bag_infos", "messages")
     m = stage(clean_messages(spark, root, columns=[c for c in schemas.PAYLOAD_COLUMNS
                                                   if c not in ("image", "wheel_speed")]), "dump-messages")
-    frames = with_images(frames_of(m), raw)
-    inspected = stage(inspect_frames(frames).drop("_probe"), "dump-inspected")
-    inspected.filter(~F.col("valid")).select("dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode(
+    frames = stage(inspected(frames_of(m), raw), "dump-inspected")
+    frames.filter(~F.col("valid")).select("dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode(
         "overwrite").parquet(f"{out_dir}/quarantine")
-    valid = inspected.filter("valid")
-    # Frame files: one per name, owned by the frame latest in (path, seq).
-    named = valid.withColumn("file", F.concat_ws("/", F.col("dataset"),
-                                                 frame_filename(F.col("side"), F.col("ts_ns"), fmt)))
-    own = named.groupBy("file").agg(F.max(F.struct("path", "seq")).alias("_own"))
-    owned = named.join(own, "file").filter((F.col("_own.path") == F.col("path")) & (F.col("_own.seq") == F.col("seq")))
-    data, _ = encoded_image(fmt)
-    stage(write_files(owned.select("file", data.alias("data")), f"{out_dir}/frames"), "dump-frames-written")
+    owned = stage(named_frames(frames.filter("valid"), fmt), "dump-named")
+    write_images(owned, raw, f"{out_dir}/frames", fmt)
     # Sensor tables and manifests.
-    camera = msg.camera_table(inspected, fmt)
+    camera = msg.camera_table(frames, fmt)
     _write_tables(spark, m, f"{out_dir}/tables", SENSOR_KINDS, camera)
     _write_manifests(bag_infos, bag_files, f"{out_dir}/manifests")
     # Interpolated table of the usable frames, one row per image file.

@@ -27,10 +27,13 @@ def build_session(master: str = "local[*]", app: str = "drivelog", **conf: str)
     return b.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs in local mode, a fresh folder is created and set; on a
+    When it is unset and Spark runs in local mode, each application gets a fresh folder; on a
     cluster an unset value is an error, since a machine-local folder would not be shared.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,10 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    value = tempfile.mkdtemp(prefix="drivelog-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd"))
-    return value
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        # The setting itself can't change while Spark runs.
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="drivelog-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:

@@ -1,7 +1,7 @@
 """Late frames by minute of arrival, counted while messages arrive.
 
-State per dataset is the newest frame stamp and, for each log, the highest ``seq`` seen, by which
-copies are known also when they come in a later micro-batch.
+State per dataset is the newest frame stamp and the keys of the frames seen, by which copies are known
+also when they come in a later micro-batch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from drivelog.streaming.align import BUFFER_NS
+from drivelog.streaming.align import BUFFER_NS, SeenKeys
 
 MINUTE_NS = 60_000_000_000
 
@@ -29,10 +29,10 @@ COUNTS = T.StructType([
 
 def count_late(key: tuple, batches: Iterator[pd.DataFrame], state, buffer_ns: int = BUFFER_NS) -> Iterator[pd.DataFrame]:
     """The ``applyInPandasWithState`` function: counts of one dataset's frames in one micro-batch, by minute."""
-    newest, seen = pickle.loads(state.get[0]) if state.exists else (None, {})
+    newest, seen = pickle.loads(state.get[0]) if state.exists else (None, SeenKeys())
     parts = [b.loc[b["kind"] == "camera", ["path", "seq", "ts_ns", "record_ns"]] for b in batches]
-    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["path", "seq"])
-    rows = rows[rows["seq"] > rows["path"].map(seen).fillna(-1)].sort_values(["record_ns", "path", "seq"])
+    rows = pd.concat(parts, ignore_index=True).sort_values(["record_ns", "path", "seq"])
+    rows = rows[np.array([seen.add(path, int(seq)) for path, seq in zip(rows["path"], rows["seq"])], bool)]
     if rows.empty:
         return
     ts = rows["ts_ns"].to_numpy(np.int64)
@@ -40,7 +40,7 @@ def count_late(key: tuple, batches: Iterator[pd.DataFrame], state, buffer_ns: in
     before = np.maximum.accumulate(np.concatenate([[first], ts]))
     behind = before[:-1] - ts
     late = behind > buffer_ns
-    state.update((pickle.dumps((int(before[-1]), seen | rows.groupby("path")["seq"].max().to_dict())),))
+    state.update((pickle.dumps((int(before[-1]), seen)),))
     minutes = pd.DataFrame({"minute_ns": rows["record_ns"].to_numpy() // MINUTE_NS * MINUTE_NS, "frames": 1, "late": late.astype(np.int64),
                             "max_behind_ns": np.where(late, behind, 0), "sum_behind_ns": np.where(late, behind, 0)})
     out = minutes.groupby("minute_ns", as_index=False).agg(

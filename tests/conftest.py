@@ -23,7 +23,7 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.checkpoint.dir", ckpt)
+         .config("spark.checkpoint.dir", f"file://{ckpt}")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s

@@ -8,7 +8,7 @@ from drivelog.session import checkpoint_root
 def test_released_stages_are_gone_and_other_files_stay(spark):
     release_stages(spark)
     stage(spark.range(5), "numbers")
-    folder = Path(checkpoint_root(spark)) / "drivelog-stage"
+    folder = Path(checkpoint_root(spark).removeprefix("file://")) / "drivelog-stage"
     other = folder / "kept.txt"
     other.write_text("not a stage")
     assert len(list(folder.glob("numbers-*"))) == 1
