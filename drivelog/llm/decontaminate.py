@@ -100,7 +100,8 @@ def _find(sizes: list[int], bitmap: np.ndarray, reach: int):
                 words = TABLE[data[starts[lo]:ends[hi - 1]]]
                 words[words == 0] = 32
                 found[doc].append({"token": token, "at": i - int(first[doc]), "first": int(lo - first[doc]),
-                                   "words": words.tobytes().decode().split()})
+                                   # Bytes split at ASCII spaces only; other white space belongs to words.
+                                   "words": [w.decode() for w in words.tobytes().split()]})
             places = pa.array(found, pa.list_(pa.struct([
                 ("token", pa.int64()), ("at", pa.int32()), ("first", pa.int32()), ("words", pa.list_(pa.string()))])))
             yield pa.record_batch([batch.column("doc_id"), batch.column("mark"), pa.array(np.diff(first), pa.int64()),

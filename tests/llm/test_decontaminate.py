@@ -29,11 +29,15 @@ def test_equals_plain_search(spark):
     text = lambda n, v=6: " ".join(rng.choice("the of and été x1 Rare_word".split()[:v]) for _ in range(n))
     items = [(i, text(rng.choice((1, 2, 3, 5, 8, 13, 20)))) for i in range(8)]
     items += [(20, None), (21, ""), (22, "..."), (None, "a b c"), (22, "Éa! b"), (22, "twelve words " * 10)]
+    # White space outside ASCII belongs to words, within a passage and just before it.
+    spaced = "qui\u00a0? dit\u3000il a b c d e f g h i j k l m n o"
+    items.append((30, spaced))
     docs = [None, "", "--", "a b c", "éa b Éa B", "the", "x" * 200_000, text(30_000)]
     for _ in range(40):
         part = words(rng.choice(items)[1])
         docs.append(text(rng.randrange(20)) + " , " + " ".join(part[:rng.choice((5, 30))]) + "; " + text(rng.randrange(300), 5))
     docs += ["TWELVE, words\n" * 10 + "y " * 380, "TWELVE, words\n" * 10 + "y " * 381, docs[-1]]
+    docs += [spaced, "x\u00a0y z\u3000 " + spaced, "u\u3000v w\u00a0x " + spaced[12:] + " y\u2028z", spaced.replace("\u00a0", " ")]
     df = spark.createDataFrame([(i if i else None, t, "clash") for i, t in enumerate(docs)] + [(3, "a b c", "z")], DOCS)
     bench = spark.createDataFrame([(*x, 1) for x in items], ITEMS)
     for window in (13, 4):
