@@ -34,7 +34,9 @@ TEMPER = 1 / 3
 FULL = 2000
 #: Pages that a level's parent counts for.
 STRENGTH = 10.0
-#: A declared language joins the model if it has this share of all rows.
+#: A declared language joins the model if it has so many rows, however large the table is, or in a small
+#: table this share of the declared ones.
+LEAST_ROWS = 20
 LEAST_SHARE = 0.001
 
 
@@ -74,10 +76,12 @@ def _trigrams(column: pa.Array):
 
 
 def _count(languages: list[str]):
+    numbers = {x: i for i, x in enumerate(languages)}
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), SLOTS), np.int64)
         for batch in batches:
-            own = np.array([languages.index(x) if x in languages else -1 for x in batch.column("markup").to_pylist()])
+            own = np.array([numbers.get(x, -1) for x in batch.column("markup").to_pylist()])
             for texts, edges, slots in _trigrams(batch.column("text")):
                 for text, a, b in zip(texts, edges, [*edges[1:], len(slots)]):
                     if own[text] >= 0:
@@ -127,14 +131,14 @@ def identify(rows: DataFrame) -> DataFrame:
     source = rows.schema["source"].dataType.simpleString()
     declared = F.lower(F.regexp_extract(F.coalesce("markup", F.lit("")), "^([A-Za-z]+)", 1))
     rows = rows.select("source", declared.alias("markup"), F.coalesce("host", F.lit("")).alias("host"), "text")
-    sizes = {r.markup: r.n for r in rows.groupBy("markup").agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("markup") != "").orderBy(F.desc("n"), "markup").limit(int(1 / LEAST_SHARE)).collect()}
-    known = sorted(x for x, n in sizes.items() if n >= LEAST_SHARE * sum(sizes.values()) and x != UNKNOWN)
+    sizes = stage(rows.filter(F.col("markup") != "").groupBy("markup").agg(F.count(F.lit(1)).alias("n")), "declared-languages")
+    least = min(LEAST_ROWS, LEAST_SHARE * (sizes.agg(F.sum("n")).first()[0] or 0))
+    known = sorted(r.markup for r in sizes.filter((F.col("n") >= least) & (F.col("markup") != UNKNOWN)).collect())
     languages = [*known, UNKNOWN]
     counts = np.ones((len(languages), SLOTS))
-    for r in (rows.select("markup", "text").mapInArrow(_count(known), "language int, slot int, n long")
-              .groupBy("language", "slot").agg(F.sum("n").alias("n")).collect()):
-        counts[r.language, r.slot] += r.n
+    found = (rows.select("markup", "text").mapInArrow(_count(known), "language int, slot int, n long")
+             .groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow())
+    counts[found["language"].to_numpy(), found["slot"].to_numpy()] += found["n"].to_numpy()
     counts[:, 0] = 0
     model = np.log(np.maximum(counts, 1e-300) / counts.sum(1, keepdims=True))
     model[:, 0] = 0
@@ -155,14 +159,16 @@ def identify(rows: DataFrame) -> DataFrame:
 
     pairs = {(r.guess, r.markup): r.n for r in guessed.filter(F.col("markup").isin(known))
              .groupBy("guess", "markup").agg(F.sum("n").alias("n")).collect()}
-    said = {x: sum(n for (g, _), n in pairs.items() if g == x) for x in languages}
-    told = F.lit(None).cast("array<double>")
-    for m in known:
-        told = F.when(F.col("markup") == m, F.array(*[
-            F.lit(float(np.log((pairs.get((x, m), 0) + 1) / (said[x] + len(known))))) for x in languages])).otherwise(told)
+    said = dict.fromkeys(languages, 0)
+    for (guess, _), n in pairs.items():
+        said[guess] += n
+    # One row for each known language.
+    told = F.broadcast(rows.sparkSession.createDataFrame(
+        [(m, [float(np.log((pairs.get((x, m), 0) + 1) / (said[x] + len(known)))) for x in languages]) for m in known],
+        "markup string, told array<double>"))
     scores = F.zip_with(F.zip_with("fit", F.coalesce("prior", share), lambda f, p: f * TEMPER + F.log(p)),
-                        F.coalesce(told, F.array(*[F.lit(0.0)] * len(languages))), lambda a, b: a + b)
-    judged = scored.join(by_host, "host", "left").select("source", "letters", scores.alias("scores"))
+                        F.coalesce("told", F.array(*[F.lit(0.0)] * len(languages))), lambda a, b: a + b)
+    judged = scored.join(by_host, "host", "left").join(told, "markup", "left").select("source", "letters", scores.alias("scores"))
     top = best(F.col("scores"))
     sure = 1 / F.aggregate("scores", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("scores")))
     empty = F.col("letters") == 0
