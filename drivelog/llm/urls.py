@@ -38,14 +38,49 @@ def canonical_form(url: Column) -> Column:
                     F.regexp_replace(path_of(url), r"(\.html?|/)$", ""), F.regexp_replace(query, r"[?&]$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with a slash, with its ``.`` and ``..`` segments applied."""
+    start = F.array().cast("array<string>")
+    parts = F.aggregate(F.split(path, "/"), start, lambda done, x: (
+        F.when(x == ".", done).when(x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(x)))))
+    return F.concat(F.array_join(parts, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def resolve(target: Column, base: Column) -> Column:
+    """The full address that a link ``target`` names in a document at ``base``.
+
+    Empty where the target is empty or has a scheme without ``://``, such as ``mailto:``.
+    """
+    site = F.regexp_extract(base, r"^(?s)(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(base), r"^(?s).*/", 0)
+    full = (F.when((target == "") | target.rlike(r"^(?i)[a-z][a-z0-9+.-]*:(?!//)"), "")
+            .when(target.rlike(r"^(?i)[a-z][a-z0-9+.-]*://"), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, r"^(?s)(.*?:)//", 1), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+            .when(F.startswith(target, F.lit("?")), F.concat(site, path_of(base), target))
+            .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_extract(base, r"^(?s)([^#]*)", 1), target))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
+    before, after = (F.regexp_extract(full, r"^(?s)(.*?://[^/?#]*)[^?#]*(.*)", i) for i in (1, 2))
+    return F.when(path_of(full).rlike(r"/\.\.?(/|$)"), F.concat(before, _without_dots(path_of(full)), after)).otherwise(full)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges ``a, b`` from each page's address to its canonical form, canonical link and redirect target."""
+    """Edges ``a, b`` from each page's address to its canonical form, canonical link and redirect target.
+
+    Relative links start from the page's address, or from the one that its ``base`` tag gives.
+    """
     tag = lambda pattern: F.regexp_extract("html", pattern, 0)
     canonical = F.regexp_extract(tag(r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>"""), r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>"""), r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
-    targets = F.array(canonical_form(F.col("url")), canonical, redirect)
-    links = (pages.filter(F.col("url").contains("://")).select(F.col("url").alias("a"), F.explode(targets).alias("b"))
-             .filter(F.col("b").contains("://")))
+    base = F.regexp_extract("html", r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
+    tags = pages.filter(F.col("url").contains("://")).select("url", base.alias("base"), F.array(canonical, redirect).alias("targets"))
+    own = tags.select(F.col("url").alias("a"), canonical_form(F.col("url")).alias("b"))
+    given = resolve(F.col("base"), F.col("url"))
+    start = F.when(given.contains("://"), given).otherwise(F.col("url"))
+    linked = (tags.select("url", start.alias("start"), F.explode("targets").alias("target")).filter("target != ''")
+              .select(F.col("url").alias("a"), resolve(F.col("target"), F.col("start")).alias("b")))
+    links = own.unionByName(linked).filter(F.col("b").contains("://"))
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), canonical_form(F.col("b")).alias("b")))
     return links.select(F.explode(ends).alias("link")).select("link.*").filter("a != b")
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from drivelog.llm import urls
 
 
@@ -32,3 +34,28 @@ def test_an_allowed_alias_protects_its_group(spark):
                                    ("http://b.io/", "http://x.io/"), ("http://x.io/", "http://y.net/"), (None, "http://a.io/")], "a string, b string")
     rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
     assert {r.page_id: r.verdict for r in urls.judge_pages(df, links, rules).collect()} == {1: "allow", 2: "block"}
+
+
+def test_links_start_from_the_pages_address(spark):
+    base = "http://a.io/b/c/d.html?q=1/2#f"
+    expected = {
+        "/new": "http://a.io/new", "page2.html": "http://a.io/b/c/page2.html", "//net.io/x": "http://net.io/x", "?p=2": "http://a.io/b/c/d.html?p=2",
+        "#top": "http://a.io/b/c/d.html?q=1/2#top", "../x?y=../z": "http://a.io/b/x?y=../z", "../../../x/./y/..": "http://a.io/x/",
+        "/go?to=http://b.io/": "http://a.io/go?to=http://b.io/", "HTTPS://b.io/x": "HTTPS://b.io/x", "mailto:a@b.io": "", "": ""}
+    df = spark.createDataFrame([(t,) for t in expected], "target string")
+    assert {r.target: r.full for r in df.select("target", urls.resolve(F.col("target"), F.lit(base)).alias("full")).collect()} == expected
+    assert df.select(urls.resolve(F.lit("x"), F.lit("http://a.io")).alias("full")).first().full == "http://a.io/x"
+
+
+def test_relative_links_share_decisions(spark):
+    canonical = "<link rel=canonical href='{}'>".format
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = [
+        (1, "http://example.com/old", refresh("/de/y")), (2, "http://example.com/de", canonical("de/y")),
+        (3, "http://free.io/a/b", refresh("../hub")), (4, "http://free.io/hub", canonical("//bad.net/")),
+        (5, "http://free.io/c", refresh("//ok.org/fr/")), (6, "http://free.io/d", canonical("mailto:x@bad.net")),
+        (7, "http://free.io/e", "<base href='//bad.net/z/'>" + refresh("y")), (8, "http://free.io/f", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
+    got = {r.page_id: r.verdict for r in urls.judge_pages(df, urls.page_links(df), rules).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
