@@ -34,6 +34,25 @@ def test_scores_of_held_out_documents(spark):
     assert sum(got[i].keep == bool(good and not toxic) for i, good, toxic in held) >= 485
 
 
+def test_marks_that_only_unlabelled_documents_have(spark):
+    """Sources tell what a word means that no labelled document has and few of the others have."""
+    rng = random.Random(3)
+    docs, labels = [], []
+    for i in range(42_000):
+        toxic = rng.random() < 0.2
+        words = [f"w{int(rng.expovariate(0.05))}" for _ in range(30)]
+        if toxic:
+            words[3] = "badword" if i < 2000 or rng.random() < 0.996 else "newbadword"
+        docs.append((i, " ".join(words), f"{'rude' if toxic else 'calm'}{i % 3}", "en", 0.0))
+        if i < 2000:
+            labels.append((i, None, int(toxic)))
+    plain = " ".join(f"w{i}" for i in range(30))
+    docs += [(50_000, plain + " newbadword", "other", "en", 0.0), (50_001, plain + " newword", "other", "en", 0.0)]
+    scored = score_documents(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS))
+    got = {r.doc_id: r.toxicity for r in scored.filter("doc_id >= 50000").collect()}
+    assert got[50_000] > 10 * got[50_001], got
+
+
 def test_without_labels_or_documents(spark):
     docs, labels = corpus(random.Random(2), 12)
     df, known = spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)
