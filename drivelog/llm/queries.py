@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelog.llm import (decontaminate, language, lines, packing, quality, secrets, sharding, simhash, urls)
+from drivelog.llm import (decontaminate, language, lines, packing, quality, secrets, sentencepieces, sharding, simhash, urls,
+                          whitening)
 from drivelog.session import new_output_dir
 
 
@@ -86,3 +87,15 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash and the group of near copies it belongs to."""
     return simhash.near_duplicates(read(spark, root, "documents"), words=3, max_bits=2).drop("mark")
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SentencePiece ids and the text that they give back, as digests."""
+    out = sentencepieces.encode_documents(read(spark, root, "documents"), sentencepieces.default_model())
+    return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their first four whitened components."""
+    return whitening.whiten(read(spark, root, "embeddings"))
