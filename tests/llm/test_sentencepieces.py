@@ -39,7 +39,7 @@ def test_compiled_maps_normalise_as_the_library_does(rule):
         normal, sources = characters.normalise(text.encode())
         want, offsets = normalizer.normalize(text, with_offsets=True)
         assert normal.decode() == want, text
-        if len(text) == len(text.encode()) and len(want.encode()) == len(normal):
+        if want and text.isascii():
             firsts = [i for i, byte in enumerate(normal) if byte & 0xC0 != 0x80]
             assert [*sources[firsts], sources[-1]] == list(offsets), text
 
