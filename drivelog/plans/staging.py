@@ -16,12 +16,18 @@ from drivelog.session import checkpoint_root
 _WRITTEN: dict[str, list[str]] = {}
 
 
+def new_stage(spark: SparkSession, name: str) -> str:
+    """A folder under the checkpoint folder for a table that ``release_stages`` may delete."""
+    path = f"{checkpoint_root(spark)}/drivelog-stage/{name}"
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
 def stage(df: DataFrame, label: str = "stage", *partition_by: str) -> DataFrame:
     """Writes ``df`` as Parquet under the checkpoint folder and returns it read back."""
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/drivelog-stage/{label}-{uuid.uuid4().hex[:12]}"
+    path = new_stage(spark, f"{label}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
