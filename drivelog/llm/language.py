@@ -9,7 +9,8 @@ For each language the posterior is the product of three parts:
 
 All of it is learned from the table itself by grouped counts: trigrams under the declared languages,
 then declarations and hosts under the languages that the texts alone suggest. ``und`` (undetermined)
-takes part as a language in which every trigram is as likely as any other.
+takes part as a language in which every trigram is as likely as any other, so it also stands for languages
+that nothing was learned of. Texts without letters are in no language at all, ``zxx``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from drivelog.plans.staging import stage
 from drivelog.session import ship_package
 
 UNKNOWN = "und"
+NO_LANGUAGE = "zxx"
 SLOTS = 1 << 13
 #: Trigrams overlap, so each letter is seen three times.
 TEMPER = 1 / 3
@@ -34,10 +36,11 @@ TEMPER = 1 / 3
 FULL = 2000
 #: Pages that a level's parent counts for.
 STRENGTH = 10.0
-#: A declared language joins the model if it has so many rows, however large the table is, or in a small
-#: table this share of the declared ones.
-LEAST_ROWS = 20
-LEAST_SHARE = 0.001
+#: A declared language joins the model from so many rows on, however large the table is.
+LEAST_ROWS = 10
+#: The model has one row of counts for each language. Of more declared ones, junk among them, those with the most
+#: rows join it.
+MOST_LANGUAGES = 128
 
 
 def _letters() -> np.ndarray:
@@ -80,14 +83,26 @@ def _count(languages: list[str]):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), SLOTS), np.int64)
+
+        def add(language: int, found: np.ndarray, size: int) -> None:
+            # A long text counts for no more than FULL trigrams, so none decides for its language.
+            totals[language] += -(-found * FULL // max(FULL, size))
+
         for batch in batches:
             own = np.array([numbers.get(x, -1) for x in batch.column("markup").to_pylist()])
+            last, found, size = -1, np.zeros(SLOTS, np.int64), 0
             for texts, edges, slots in _trigrams(batch.column("text")):
                 for text, a, b in zip(texts, edges, [*edges[1:], len(slots)]):
                     if own[text] >= 0:
-                        found = np.bincount(slots[a:b], minlength=SLOTS)
-                        # A long text counts for no more than FULL trigrams, so none decides for its language.
-                        totals[own[text]] += -(-found * FULL // max(FULL, b - a))
+                        part = np.bincount(slots[a:b], minlength=SLOTS)
+                        if text == last:  # it began in an earlier block
+                            found, size = found + part, size + b - a
+                            continue
+                        if size:
+                            add(own[last], found, size)
+                        last, found, size = text, part, b - a
+            if size:
+                add(own[last], found, size)
         totals[:, 0] = 0
         where, slots = np.nonzero(totals)
         yield pa.record_batch([pa.array(where, pa.int32()), pa.array(slots, pa.int32()), pa.array(totals[where, slots])],
@@ -123,17 +138,18 @@ def identify(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``text``, ``markup`` (the declared language, such as ``en`` or ``en-GB``), ``host``, and in
     ``source`` whatever tells rows apart. Returns ``source``, ``language`` and ``probability``. A text without
-    letters, also a null one, is ``und`` with probability 1. A null or unknown declaration says nothing, and
-    a null host follows all rows. Equal rows get equal answers. Without any declaration in the whole table
-    every row is ``und``. An empty table gives an empty result.
+    letters, also a null one, is ``zxx`` with probability 1. A null or unknown declaration says nothing, and
+    a null host follows all rows. Equal rows get equal answers; of equally likely languages the last in
+    alphabetical order is named. Without any declaration in the whole table every text with letters is ``und``.
+    An empty table gives an empty result.
     """
     ship_package(rows.sparkSession)
     source = rows.schema["source"].dataType.simpleString()
     declared = F.lower(F.regexp_extract(F.coalesce("markup", F.lit("")), "^([A-Za-z]+)", 1))
     rows = rows.select("source", declared.alias("markup"), F.coalesce("host", F.lit("")).alias("host"), "text")
-    sizes = stage(rows.filter(F.col("markup") != "").groupBy("markup").agg(F.count(F.lit(1)).alias("n")), "declared-languages")
-    least = min(LEAST_ROWS, LEAST_SHARE * (sizes.agg(F.sum("n")).first()[0] or 0))
-    known = sorted(r.markup for r in sizes.filter((F.col("n") >= least) & (F.col("markup") != UNKNOWN)).collect())
+    declared = rows.filter(~F.col("markup").isin("", UNKNOWN, NO_LANGUAGE)).groupBy("markup").agg(F.count(F.lit(1)).alias("n"))
+    known = sorted(r.markup for r in declared.filter(F.col("n") >= LEAST_ROWS)
+                   .orderBy(F.desc("n"), "markup").limit(MOST_LANGUAGES).collect())
     languages = [*known, UNKNOWN]
     counts = np.ones((len(languages), SLOTS))
     found = (rows.select("markup", "text").mapInArrow(_count(known), "language int, slot int, n long")
@@ -172,7 +188,7 @@ def identify(rows: DataFrame) -> DataFrame:
     top = best(F.col("scores"))
     sure = 1 / F.aggregate("scores", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("scores")))
     empty = F.col("letters") == 0
-    return judged.select("source", F.when(empty, UNKNOWN).otherwise(top["language"]).alias("language"),
+    return judged.select("source", F.when(empty, NO_LANGUAGE).otherwise(top["language"]).alias("language"),
                          F.when(empty, 1.0).otherwise(sure).alias("probability"))
 
 
