@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from drivelog.llm.rows import shuffle_partitions, stage_rows
 from drivelog.operators.asof import prefix_ordinal
@@ -28,30 +30,41 @@ END = 0
 TOKENIZER = "byte_bpe_50k.json"
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 10_000
+LONG_SPACES = re.compile(rf"\s{{{LONG_SPACE}}}")
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def read_ranks(path: str) -> tuple[tuple[bytes, int], ...]:
-    """The tokens of a byte-level BPE file and their ids, which follow the order of merges.
+class Coder:
+    """Encodes texts with a byte-level BPE file, to the ids that ``tokenizers`` gives with its usual settings.
 
     Such files write printable bytes as themselves and the others, in order, as the characters from
-    256 on. Special tokens are left out: their strings are ordinary text here.
+    256 on. The strings of special tokens get those tokens' ids.
     """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
-    return tuple((bytes(byte[c] for c in token), i) for token, i in spec["model"]["vocab"].items() if token not in special)
+
+    def __init__(self, spec: str):
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        fields = json.loads(spec)
+        special = {t["content"]: t["id"] for t in fields.get("added_tokens", [])}
+        ranks = {bytes(byte[c] for c in token): i for token, i in fields["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.plain = Tokenizer.from_str(spec)
+
+    def encode(self, text: str) -> list[int]:
+        # The faster library breaks down on about a million white-space characters in a row.
+        if len(text) > LONG_SPACE and LONG_SPACES.search(text):
+            return self.plain.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all")
 
 
 @lru_cache(1)
-def encoding(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
+def coder(spec: str) -> Coder:
+    return Coder(spec)
 
 
 def cut_points(n: int, capacity: int) -> list[int]:
@@ -61,11 +74,11 @@ def cut_points(n: int, capacity: int) -> list[int]:
 
 def _pieces(shared, capacity: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = encoding(shared.value)
+        code = coder(shared.value)
         for batch in batches:
             ids, pieces, starts, lengths, tokens = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = np.array([*code.encode_ordinary(text.as_py() or ""), END], "<u4")
+                found = np.array([*code.encode(text.as_py() or ""), END], "<u4")
                 cuts = cut_points(len(found), capacity)
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     ids.append(doc_id)
@@ -135,7 +148,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     spark = docs.sparkSession
     ship_package(spark)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    shared = spark.sparkContext.broadcast(read_ranks(tokenizer))
+    with open(tokenizer, encoding="utf-8") as f:
+        shared = spark.sparkContext.broadcast(f.read())
     pieces = stage_rows(docs.select("doc_id", "text").mapInArrow(
         _pieces(shared, capacity), f"doc_id {id_type}, piece int, start long, length long, ids binary")
         .withColumn("checksum", F.crc32("ids")), "token-pieces")

@@ -36,12 +36,11 @@ def test_plan_is_best_fit_decreasing():
 
 def test_pieces_round_trip(spark):
     rng = random.Random(4)
-    texts = [None, "", " ", "a", "word " * 3000, "é　漢字 \U0001f600 <|endoftext|> don't  \n\n x\r\t1234"]
+    texts = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", None, "", " ", "a", "word " * 3000, "é　漢字 \U0001f600 <|endoftext|> don't  \n\n x\r\t1234"]
     texts += ["".join(rng.choice("ab é\n\t 12.'ß漢\U0001f600\x00") for _ in range(rng.randrange(90))) for _ in range(60)]
-    df = spark.createDataFrame([(i if i else None, t, "clash", 1) for i, t in enumerate(texts)] + [(3, "a", "", 2)], SCHEMA)
+    df = spark.createDataFrame([(i if i else None, t, "clash", 1) for i, t in enumerate(texts)] + [(5, "a", "", 2)], SCHEMA)
     rows = packing.pack(df, packing.default_tokenizer(), capacity=64).collect()
     plain = Tokenizer.from_file(packing.default_tokenizer())
-    plain.encode_special_tokens = True
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         ids = np.frombuffer(r.ids, "<u4").tolist()
@@ -51,7 +50,7 @@ def test_pieces_round_trip(spark):
     for i, text in enumerate(texts):
         want = plain.encode(text or "", add_special_tokens=False).ids + [0]
         got = sorted(docs[i])
-        if i == 3:
+        if i == 5:
             assert [p[2] for p in got] == [want, want]
             continue
         assert [x for p in got for x in p[2]] == want
