@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from drivelog.llm.components import connected_components
 from drivelog.llm.rows import stage_rows
+from drivelog.plans.staging import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host, path and verdict of each rule.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 AFTER_SCHEME = r"^(?s).*?://([^/?#]*)([^?#]*)"
+#: A first label that only names another front of the same site.
+MIRROR = r"^(www|m)\.(?=[^.]+\.[^.])(?!(com?|org?|net?|edu|gov|ac)\.[a-z]{2}$)"
+#: The value of an attribute, which ends at its own quote, or without quotes at a space.
+VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^"'\s>][^\s>]*))"""
+REFERENCES = {"&quot;": '"', "&#39;": "'", "&apos;": "'", "&lt;": "<", "&gt;": ">", "&#38;": "&", "&#x26;": "&", "&amp;": "&"}
 TRACKING = r"(?i)(?<=[?&])(utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
 
 
@@ -32,9 +38,12 @@ def path_of(url: Column) -> Column:
 
 
 def canonical_form(url: Column) -> Column:
-    """The address without scheme, fragment, tracking parameters, ``www.`` or ``m.``, ``.html`` and last slash."""
+    """The address without scheme, fragment, tracking parameters, ``www.`` or ``m.``, ``.html`` and last slash.
+
+    A site may be called ``www`` or ``m`` itself, as in ``m.com`` and ``m.co.uk``; then the name stays.
+    """
     query = F.regexp_replace(F.regexp_extract(url, r"(\?[^#]*)", 1), TRACKING, "")
-    return F.concat(F.lit("https://"), F.regexp_replace(host_of(url), r"^(www|m)\.", ""),
+    return F.concat(F.lit("https://"), F.regexp_replace(host_of(url), MIRROR, ""),
                     F.regexp_replace(path_of(url), r"(\.html?|/)$", ""), F.regexp_replace(query, r"[?&]$", ""))
 
 
@@ -65,15 +74,24 @@ def resolve(target: Column, base: Column) -> Column:
     return F.when(path_of(full).rlike(r"/\.\.?(/|$)"), F.concat(before, _without_dots(path_of(full)), after)).otherwise(full)
 
 
+def attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute with its character references resolved; empty if there is none."""
+    value = F.concat(*[F.regexp_extract(tag, rf"(?i)\b{name}{VALUE}", i) for i in (1, 2, 3)])
+    for written, meant in REFERENCES.items():
+        value = F.replace(value, F.lit(written), F.lit(meant))
+    return F.trim(value)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``a, b`` from each page's address to its canonical form, canonical link and redirect target.
 
     Relative links start from the page's address, or from the one that its ``base`` tag gives.
     """
     tag = lambda pattern: F.regexp_extract("html", pattern, 0)
-    canonical = F.regexp_extract(tag(r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>"""), r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
-    redirect = F.regexp_extract(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>"""), r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
-    base = F.regexp_extract("html", r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)""", 1)
+    canonical = attribute(tag(r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), "href")
+    refresh = attribute(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""), "content")
+    redirect = F.regexp_extract(refresh, r"""(?i)\burl\s*=\s*(["']?)(.*?)\1\s*$""", 2)
+    base = attribute(tag(r"(?i)<base\b[^>]*>"), "href")
     tags = pages.filter(F.col("url").contains("://")).select("url", base.alias("base"), F.array(canonical, redirect).alias("targets"))
     own = tags.select(F.col("url").alias("a"), canonical_form(F.col("url")).alias("b"))
     given = resolve(F.col("base"), F.col("url"))
@@ -110,6 +128,7 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFra
     is blocked. A null address, or one without ``://``, has no host, path, rule or aliases. Repeated rows
     are judged alike. An empty table gives an empty result.
     """
+    links = stage(links.select("a", "b"), "page-links")
     groups = connected_components(links)
     nodes = pages.select("page_id", "url", F.lit(True).alias("page")).unionByName(
         links.select(F.explode(F.array("a", "b")).alias("url")).distinct()

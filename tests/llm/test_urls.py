@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from drivelog.llm import urls
@@ -59,3 +61,48 @@ def test_relative_links_share_decisions(spark):
     rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
     got = {r.page_id: r.verdict for r in urls.judge_pages(df, urls.page_links(df), rules).collect()}
     assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
+
+
+def test_quoted_and_escaped_addresses(spark):
+    html = {"<link rel='canonical' href=\"http://x.io/it's/here?a=1&amp;b=2\">": "http://x.io/it's/here?a=1&b=2",
+            '<LINK href = "http://x.io/a b" rel="canonical">': "http://x.io/a b", "<link rel=canonical href=http://x.io/c?d='e'>": "http://x.io/c?d='e'",
+            """<meta http-equiv="refresh" content="5; URL='http://x.io/f&#38;g'">""": "http://x.io/f&g",
+            "<meta content='0;url=http://x.io/h i' http-equiv=refresh>": "http://x.io/h i"}
+    df = spark.createDataFrame([(f"http://p{i}.io/", h) for i, h in enumerate(html)], "url string, html string")
+    found = {(r.a, r.b) for r in urls.page_links(df).collect()}
+    assert {(f"http://p{i}.io/", target) for i, target in enumerate(html.values())} <= found
+
+
+def test_fronts_of_a_site_and_sites_of_that_name(spark):
+    same = [("http://www.a.io/x", "http://m.a.io/x/"), ("http://a.co.uk", "https://www.a.co.uk/")]
+    apart = [("http://m.com", "http://www.com"), ("http://m.co.uk/", "http://www.co.uk/"), ("http://m.io/", "http://io/")]
+    df = spark.createDataFrame(same + apart, "a string, b string")
+    got = df.select((urls.canonical_form(F.col("a")) == urls.canonical_form(F.col("b"))).alias("same")).collect()
+    assert [r.same for r in got] == [True] * 2 + [False] * 3
+
+
+def test_groups_equal_a_plain_search(spark):
+    """Random redirects among made-up sites, with repeated pages and one very long page."""
+    rng = random.Random(8)
+    site = lambda i: f"http://{['s', 'free.', 'bad.'][i % 3]}{i}.{['io', 'com', 'io', 'io', 'net', 'org'][i % 6]}/{['', 'fr/', 'x'][i % 3]}"
+    pages = [(i, site(i), f'<meta http-equiv="refresh" content="0; url={site(rng.randrange(60))}">' if rng.random() < 0.5 else None) for i in range(60)]
+    pages += [pages[4], pages[7], (99, site(3), "x" * 1_000_000 + f"<link rel=canonical href={site(4)}>")]
+    rules = [("net", "/", "block"), ("org", "/fr/", "allow"), ("s3.io", "/", "block")]
+    links = [(u, h.split("url=")[1][:-2] if "url=" in h else h.split("href=")[1][:-1]) for _, u, h in pages if h]
+
+    def own(url):
+        host, path = url[7:].split("/", 1)
+        fits = [(len(h + p), v) for h, p, v in rules if ("." + host).endswith("." + h) and ("/" + path).startswith(p)]
+        return max(fits)[1] if fits else None
+
+    def verdict(url):
+        group, size = {url}, 0
+        while len(group) > size:
+            size = len(group)
+            group |= {x for a, b in links for x in (a, b) if a in group or b in group}
+        said = {own(u) for u in group}
+        return own(url) or ("allow" if "allow" in said or "block" not in said else "block")
+
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = urls.judge_pages(df, urls.page_links(df), spark.createDataFrame(rules, "host string, path string, verdict string"))
+    assert sorted((r.page_id, r.verdict) for r in got.collect()) == sorted((i, verdict(u)) for i, u, _ in pages)
