@@ -131,7 +131,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     """
     ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    windows = stage_rows(items.mapInArrow(_windows(window), WINDOWS).distinct(), "item-windows")
+    # Items made from one template share windows. These are joined once, and stand for a group of items.
+    shared = stage(items.mapInArrow(_windows(window), WINDOWS).groupBy("words").agg(
+        F.first("tokens").alias("tokens"), F.array_sort(F.collect_set("item_id")).alias("items")), "shared-windows")
+    groups = stage_rows(shared.select("items").distinct(), "item-groups").withColumnRenamed("row", "group")
+    windows = stage_rows(shared.join(groups, "items").select("words", "tokens", "group"), "item-windows")
     tokens = windows.select("row", F.explode("tokens").alias("t")).select("row", "t.*")
     sizes = sorted(r.size for r in tokens.select("size").distinct().collect())
     texts = docs.select("text")
@@ -140,7 +144,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     rarest = (tokens.join(counts, "token").groupBy("row").agg(
         F.count(F.lit(1)).alias("present"), F.min(F.struct("n", "at", "token")).alias("t")))
     prefixes = stage(windows.join(rarest, "row").filter(F.col("present") == F.size("tokens"))
-                     .select("item_id", F.col("words").alias("window"), F.col("t.at").alias("offset"), "t.token"),
+                     .select("group", F.col("words").alias("window"), F.col("t.at").alias("offset"), "t.token"),
                      "window-prefixes")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = stage_rows(
@@ -152,9 +156,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     inside = (start >= 0) & (start + size <= F.col("n_words"))
     equal = F.slice("words", F.greatest(start - F.col("first"), F.lit(0)) + 1, size) == F.col("window")
     hits = (places.join(prefixes, "token").filter(inside).filter(equal)
-            .select("row", start.alias("start"), (start + size).alias("end"), "item_id"))
-    hit = hits.groupBy("row").agg(_covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
-                                  F.array_sort(F.collect_set("item_id")).alias("items"))
+            .select("row", start.alias("start"), (start + size).alias("end"), "group"))
+    hit = stage(hits.groupBy("row").agg(_covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
+                                        F.collect_set("group").alias("groups")), "passages")
+    listed = (hit.select("row", F.explode("groups").alias("group")).join(groups, "group").groupBy("row")
+              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+    hit = hit.drop("groups").join(listed, "row")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return found.join(hit, "row", "left").select(
         "doc_id", "mark", "n_words", n_hit.alias("n_hit"),

@@ -3,8 +3,8 @@
 A run is a bucketed, sorted table of line keys with the number of documents that hold them. Each
 new batch of documents is counted, merge-anti-joined with the keys that the runs already know as
 repeated, and added as a run of its own. When a level is full, its runs are merged into one run
-of the next level. Only hashes and counts move between tasks; texts are read where they lie, and
-once more to drop the lines.
+of the next level. Only hashes and counts move between tasks until the repeated lines are known;
+then each text meets the places of its own.
 
 A line's key is the line without ASCII white space at both ends and with A-Z in lower case. Keys
 are compared by 128-bit BLAKE2 digests.
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelog.llm.rows import quoted, shuffle_partitions, text_mark, whole
-from drivelog.plans.staging import stage
-from drivelog.session import checkpoint_root, ship_package
+from drivelog.plans.staging import new_stage, stage
+from drivelog.session import ship_package
 
 BATCHES = 4
 FANOUT = 2
@@ -42,9 +42,15 @@ class LineRuns:
     def _write(self, counts: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
         (counts.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
-         .option("path", f"{checkpoint_root(self.spark)}/drivelog-stage/{name}").saveAsTable(name))
+         .option("path", new_stage(self.spark, name)).saveAsTable(name))
         return name
 
+    def close(self) -> None:
+        """Takes the runs out of the session's catalog; their files go with the other stages."""
+        for name in [n for level in self.levels for n in level]:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.levels = []
+
     def _merged(self, names: list[str]) -> DataFrame:
         runs = self.spark.table(names[0])
         for name in names[1:]:
@@ -130,6 +136,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     for b in range(batches):
         runs.add(found.filter(F.col("batch") == b).select("key"))
     repeated = stage(runs.repeated(), "repeated-lines")
+    runs.close()
     gone = (found.join(repeated, "key").groupBy("doc_id", "mark")
             .agg(F.flatten(F.collect_list("places")).alias("places"))
             .select(F.col("doc_id").alias("_gone_id"), F.col("mark").alias("_gone_mark"), "places"))

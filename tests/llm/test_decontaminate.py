@@ -45,6 +45,16 @@ def test_equals_plain_search(spark):
         assert sorted(got) == sorted([(i, *expected(t, items, window)) for i, t in [*enumerate(docs), (3, "a b c")]])
 
 
+def test_items_of_one_template(spark):
+    """What 50 items share is found once, and all of them are listed."""
+    shared = " ".join(f"w{i}" for i in range(20))
+    items = [(i, f"{shared} own{i}") for i in range(50)]
+    docs = spark.createDataFrame([(1, f"x {shared} y", ""), (2, f"{shared} own7", ""), (3, "w1 w2", "")], DOCS)
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in find_passages(docs, spark.createDataFrame([(*x, 1) for x in items], ITEMS)).collect()}
+    every = sorted(str(i) for i in range(50))
+    assert got == {1: (20, every), 2: (21, every), 3: (0, [])}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "")], DOCS)
     items = spark.createDataFrame([(1, "a b", 1)], ITEMS)

@@ -44,6 +44,15 @@ def test_empty_table(spark):
     assert lines.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_no_table_stays(spark):
+    from drivelog.plans.staging import _WRITTEN
+
+    before = len(spark.catalog.listTables())
+    lines.drop_repeated_lines(spark.createDataFrame([(i, "a\nb", "", 1) for i in range(3)], SCHEMA), min_documents=2).count()
+    assert len(spark.catalog.listTables()) == before
+    assert any("line_run_" in path for path in _WRITTEN[spark.sparkContext.applicationId])
+
+
 def test_runs_are_compacted_and_keep_counts(spark):
     runs = lines.LineRuns(spark, min_documents=4, fanout=2)
     for batch in (["a", "b"], ["a", "c"], ["a", "b"], ["a", "d"], ["a", "b"], ["b"]):
