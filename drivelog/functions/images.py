@@ -43,6 +43,17 @@ SHARD_CHECK_TYPE = T.StructType([
     T.StructField("truncated", T.BooleanType()),
 ])
 
+SHARD_EXAMPLES, PIXELS = "drivelog_shard_examples", "drivelog_image_pixels"
+SHARD_EXAMPLES_TYPE = T.StructType([
+    T.StructField("examples", T.ArrayType(T.StructType([
+        T.StructField("image_timestamp", T.LongType()),
+        T.StructField("steer_timestamp", T.ArrayType(T.LongType())),
+        T.StructField("steer_angle", T.ArrayType(T.FloatType())),
+        T.StructField("image_encoded", T.BinaryType()),
+    ]))),
+    *SHARD_CHECK_TYPE.fields,
+])
+
 
 def register_codec(spark: SparkSession) -> None:
     """Adds the codec jar to the session and registers its functions (once per session)."""
@@ -53,6 +64,8 @@ def register_codec(spark: SparkSession) -> None:
     spark.sql(f"ADD JAR '{JAR}'")
     _register_once_per_row(spark, PROBE, "drivelog.codec.ImageCodec$Probe", PROBE_TYPE)
     _register_once_per_row(spark, SHARD_CHECK, "drivelog.codec.ShardCheck", SHARD_CHECK_TYPE)
+    _register_once_per_row(spark, SHARD_EXAMPLES, "drivelog.codec.ShardExamples", SHARD_EXAMPLES_TYPE)
+    spark.udf.registerJavaFunction(PIXELS, "drivelog.codec.ImageCodec$Pixels", T.BinaryType())
     spark.udf.registerJavaFunction(TRANSCODE, "drivelog.codec.ImageCodec$Transcode", T.BinaryType())
     spark.udf.registerJavaFunction(ENCODE_RAW, "drivelog.codec.ImageCodec$EncodeRaw", RAW_TYPE)
     spark.udf.registerJavaFunction(EXAMPLE_RECORD, "drivelog.codec.ExampleRecord", T.BinaryType())
@@ -70,6 +83,11 @@ def probe(data: Column) -> Column:
     return F.call_function(PROBE, data)
 
 
+def pixels(data: Column) -> Column:
+    """A JPEG or PNG payload as 8-bit pixels, red, green and blue, rows from the top; NULL if undecodable."""
+    return F.call_function(PIXELS, data)
+
+
 def transcode(data: Column, fmt: str) -> Column:
     """The decoded pixels of a JPEG or PNG payload, encoded as ``fmt``."""
     return F.call_function(TRANSCODE, data, F.lit(fmt))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from drivelog.functions.images import probe, register_codec
 from drivelog.operators import examples as ex
+from drivelog.operators import pixels
 from drivelog.plans.common import load
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
@@ -82,3 +83,17 @@ def read_examples(spark: SparkSession, root: str, out_dir: str | None = None, na
     batched, report = validated_batches(records, name, height, width, channels, batch_size)
     report.write.mode("overwrite").json(out_dir)
     return batched.select("shard", "offset", "batch", "image_timestamp", "steer_timestamp", "steer_angle")
+
+
+def pixel_batches(spark: SparkSession, root: str, out_dir: str | None = None, name: str = "train",
+                  height: int = 24, width: int = 32, channels: int = 3, batch_size: int = ex.BATCH_SIZE) -> DataFrame:
+    """Shard files read back as batches of pixel arrays with their stamps and steering, ready for training.
+
+    The numbers of records read, invalid and damaged are written to ``out_dir``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "pixels")
+    register_codec(spark)
+    (files,) = load(spark, root, "shard_files")
+    examples = stage(pixels.read_shards(files, name, height, width, channels), "shard-examples")
+    pixels.shard_report(examples).write.mode("overwrite").json(out_dir)
+    return pixels.pixel_batches(examples, batch_size)
