@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivelog import schemas
 from drivelog.functions.paths import frame_filename, side_of_topic, side_rank
@@ -27,6 +28,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def every_field(rows: DataFrame) -> list[Column]:
+    """All fields of ``rows`` at every level, each with whether it is null.
+
+    A hash of them differs where a value stands in another column; one of the columns alone skips nulls.
+    """
+    def fields(column: Column, kind: T.DataType) -> list[Column]:
+        inner = [x for f in kind for x in fields(column[f.name], f.dataType)] if isinstance(kind, T.StructType) else [column]
+        return [column.isNull(), *inner]
+
+    return [x for f in rows.schema for x in fields(F.col(f.name), f.dataType)]
+
+
 def kind_of_topic(topic: Column) -> Column:
     """Sensor kind of a topic: camera, steering, gps, imu, gear, throttle, brake, wheel_speed."""
     expr = F.when(topic.startswith("/left_camera") | topic.startswith("/center_camera")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,16 @@ def file_table(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_messages(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
                    select_after_remap: bool = False, columns: Iterable[str] | None = None,
-                   one_gps_topic: bool = True) -> DataFrame:
+                   one_gps_topic: bool = True,
+                   distinct: Callable[[DataFrame], DataFrame] = msg.distinct_messages) -> DataFrame:
     """Messages of admitted logs, one per ``(path, seq)``, old GPS dropped where a file has
     both GPS topics, cameras remapped, with ``kind`` and ``side``.
 
     ``topics`` selects topics before remapping (the scan's topic filter) unless
     ``select_after_remap`` is set. ``columns`` limits the payload columns read, so alignment
     plans never scan image bytes. The per-file table is joined once. Without ``one_gps_topic``
-    the messages of both GPS topics stay.
+    the messages of both GPS topics stay. ``distinct`` removes copies; where images are read,
+    ``payloads.without_copies`` does so without moving them.
     """
     (messages,) = load(spark, root, "messages")
     files = file_table(spark, root).filter(F.col("status") == "admitted").select("path", "remap", "prefer_new_gps")
@@ -51,7 +53,7 @@ def clean_messages(spark: SparkSession, root: str, topics: Iterable[str] | None
     m = m.join(files, "path")
     if one_gps_topic:
         m = msg.drop_old_gps(m, F.col("prefer_new_gps"))
-    m = msg.distinct_messages(m)
+    m = distinct(m)
     m = msg.swap_cameras(m, F.col("remap")).drop("remap", "prefer_new_gps")
     if topics and select_after_remap:
         m = msg.filter_topics(m, topics)

@@ -13,9 +13,10 @@ from drivelog.functions import timecols
 from drivelog.functions.paths import frame_filename
 from drivelog.operators import align, catalog as cat, gate, messages as msg, stats
 from drivelog.operators.asof import DEFAULT_BUCKET_NS
+from drivelog.operators.payloads import inspected
 from drivelog.plans.catalog_jobs import _write_manifests
 from drivelog.plans.common import clean_messages, distinct_messages, frames_of, load
-from drivelog.plans.image_jobs import inspected, named_frames, write_images
+from drivelog.plans.image_jobs import named_frames, write_images
 from drivelog.plans.message_jobs import camera_rows
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir

@@ -2,8 +2,8 @@
 reconciliation and statistics.
 
 The plan follows the data: gate, bracket and split run on frame keys and small sensor
-values; only frames that survive them have their payloads joined back (by ``(path, seq)``),
-inspected and encoded; valid ones are numbered and shuffled by shard into the writer.
+values. Images of frames that survive them are inspected where they lie, and only the results join
+the keys, which are then numbered. At last each written image is fetched once and goes to its shard.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelog import schemas
-from drivelog.functions.images import encoded_image, inspect_frames, probe, register_codec
+from drivelog.functions.images import encoded_image, probe, register_codec
 from drivelog.operators import catalog as cat
 from drivelog.operators import examples as ex
 from drivelog.operators import stats
@@ -20,6 +20,7 @@ from drivelog.operators.align import bracket_arrays
 from drivelog.operators.asof import DEFAULT_BUCKET_NS
 from drivelog.operators.gate import gate_and_bracket
 from drivelog.operators.messages import camera_frames, shift_clocks, topic_of_kind
+from drivelog.operators.payloads import inspected, with_images
 from drivelog.plans.common import clean_messages, distinct_messages, file_table, frames_of, load
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
@@ -32,16 +33,6 @@ FEATURES = ["image_timestamp", "image_height", "image_width", "image_channels",
             "steer_angle", "steer_torque", "steer_speed", "gps_timestamp", "gps_lat", "gps_long", "gps_alt"]
 
 
-def with_images(frames: DataFrame, messages: DataFrame, *more: str) -> DataFrame:
-    """``frames``, unique in ``(path, seq)``, with their ``image`` (and the columns ``more``) from ``messages``.
-
-    Copies are removed after the join, among the images of ``frames`` alone, where the rows of a key
-    already lie together.
-    """
-    images = messages.filter(topic_of_kind("camera")).select("path", "seq", "image", *more)
-    return frames.join(images, ["path", "seq"], "left").dropDuplicates(["path", "seq"])
-
-
 def export_outcomes(spark: SparkSession, root: str, split: str | float = "train", keep: float = 1.0,
                     seed: int = 0, center_only: bool = False, bucket_ns: int = DEFAULT_BUCKET_NS,
                     steering_offset_ns: int = 0, gps_offset_ns: int = 0) -> DataFrame:
@@ -56,7 +47,7 @@ def _outcomes_and_messages(spark: SparkSession, root: str, split, keep, seed, ce
 
     ``outcome`` is ``discarded`` (gate closed, split draw discarded, or a side camera drawn
     for validation), else ``invalid`` (image fails inspection), else the split name. Frames
-    reaching inspection carry ``image`` and the inspection columns. Clock offsets shift steering
+    reaching inspection carry its results, and none carries an image. Clock offsets shift steering
     and gear stamps (``steering_offset_ns``) and GPS stamps (``gps_offset_ns``) before the gate,
     so examples carry the shifted stamps. A pure validation export reads only the center camera.
     """
@@ -72,21 +63,17 @@ def _outcomes_and_messages(spark: SparkSession, root: str, split, keep, seed, ce
     passing = F.col("kept") & F.col("outcome").isin("train", "validation")
     candidates = drawn.filter(passing)
     (raw,) = load(spark, root, "messages")
-    with_image = with_images(candidates, raw)
-    inspected = inspect_frames(with_image).withColumn(
+    checked = inspected(candidates, raw).withColumn(
         "outcome", F.when(~F.col("valid"), F.lit("invalid")).otherwise(F.col("outcome")))
     rest = drawn.filter(~passing).withColumn("outcome", F.lit("discarded"))
-    return inspected.unionByName(rest, allowMissingColumns=True), m
+    return checked.unionByName(rest, allowMissingColumns=True), m
 
 
-def written_examples(outcomes: DataFrame, per_shard: int, fmt: str = "jpg",
-                     bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
-    """Written frames numbered into shards, with their example features."""
-    written = outcomes.filter(F.col("outcome").isin("train", "validation")).withColumn("split", F.col("outcome"))
-    sharded = ex.assign_shards(written, per_shard, bucket_ns)
+def written_examples(numbered: DataFrame, messages: DataFrame, fmt: str = "jpg") -> DataFrame:
+    """Frames that are numbered into shards, with their example features."""
     data, _ = encoded_image(fmt)
-    return ex.example_features(bracket_arrays(sharded), data, fmt,
-                               keep=("side", "ts_ns", "split", "shard", "offset", "ordinal"))
+    return ex.example_features(bracket_arrays(with_images(numbered, messages)), data, fmt,
+                               keep=("side", "ts_ns", "split", "shard", "offset"))
 
 
 def assign_split(spark: SparkSession, root: str, split: str | float = 0.2, keep: float = 1.0,
@@ -115,12 +102,12 @@ def build_examples(spark: SparkSession, root: str, fmt: str = "jpg",
                                               "steering", "gps"]), "example-messages")
     frames = frames_of(m)
     samples, chans = bracket_channels(m, with_gear=False)
-    bracketed = bracket_arrays(asof_attach(frames, samples, ["dataset"], "ts_ns", chans, bracket_specs(),
-                                           bucket_ns=bucket_ns))
+    bracketed = stage(bracket_arrays(asof_attach(frames, samples, ["dataset"], "ts_ns", chans, bracket_specs(),
+                                                 bucket_ns=bucket_ns)), "example-frames")
     (raw,) = load(spark, root, "messages")
-    inspected = inspect_frames(with_images(bracketed, raw)).filter("valid")
+    usable = stage(inspected(bracketed, raw).filter("valid"), "usable-frames")
     data, _ = encoded_image(fmt)
-    return ex.example_features(inspected, data, fmt).select("dataset", "path", "seq", *FEATURES)
+    return ex.example_features(with_images(usable, raw), data, fmt).select("dataset", "path", "seq", *FEATURES)
 
 
 def export_counts(spark: SparkSession, root: str, split: str | float = 0.2, keep: float = 1.0,
@@ -178,11 +165,10 @@ def assign_shards(spark: SparkSession, root: str, per_shard: int = 100, split: s
 def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per_shard, center_only,
             fmt: str = "jpg", shard_format: str = "tfrecord", steering_offset_ns: int = 0,
             gps_offset_ns: int = 0) -> tuple[DataFrame, DataFrame | None]:
-    """Runs one export into ``out_dir``; returns the written examples (index and features) and the shard files written.
+    """Runs one export into ``out_dir``; returns the index of the written examples and the shard files written.
 
     Shards are ``records/<split>-NNNNN-of-MMMMM`` TFRecord files, or with ``shard_format`` set
-    to ``parquet`` one Parquet folder per shard. The returned examples are recomputed from the
-    staged outcomes (numbering is deterministic), so images are encoded once, for the files.
+    to ``parquet`` one Parquet folder per shard. Images are encoded once, for the files.
     """
     register_codec(spark)
     outcomes, messages = _outcomes_and_messages(spark, root, split, keep, seed, center_only,
@@ -190,7 +176,10 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     outcomes = stage(outcomes, "export-outcomes")
     outcomes.filter(F.col("outcome") == "invalid").select(
         "dataset", "path", "seq", "topic", "ts_ns", "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    examples = written_examples(outcomes, per_shard, fmt).select(*EXAMPLE_INDEX, *FEATURES)
+    written = outcomes.filter(F.col("outcome").isin("train", "validation")).withColumn("split", F.col("outcome"))
+    numbered = stage(ex.assign_shards(written, per_shard), "numbered-examples")
+    (raw,) = load(spark, root, "messages")
+    examples = written_examples(numbered, raw, fmt).select(*EXAMPLE_INDEX, *FEATURES)
     files = None
     if shard_format == "tfrecord":
         files = stage(write_tfrecord_shards(examples, f"{out_dir}/records", FEATURES), "shards-written")
@@ -199,14 +188,13 @@ def _export(spark: SparkSession, root: str, out_dir: str, split, keep, seed, per
     else:
         raise ValueError(f"shard_format must be tfrecord or parquet, not {shard_format!r}")
     stats.outcome_counts(outcomes).write.mode("overwrite").json(f"{out_dir}/counts")
-    written = outcomes.filter(F.col("outcome").isin("train", "validation"))
     stats.label_stats(written).write.mode("overwrite").json(f"{out_dir}/label_stats")
     expected = _expected(spark, root, center_only or split == "validation")
     handled = (outcomes.filter(F.col("outcome") != "invalid").groupBy("dataset")
                .agg(F.count(F.lit(1)).alias("handled_images")))
     read = messages.groupBy("dataset").agg(F.count(F.lit(1)).alias("read_messages"))
     stats.reconcile_counts(expected, read, handled).write.mode("overwrite").json(f"{out_dir}/reconcile")
-    return examples, files
+    return numbered.select(*EXAMPLE_INDEX), files
 
 
 def export_examples(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = "train",
@@ -220,14 +208,14 @@ def export_examples(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     out_dir = out_dir or new_output_dir(spark, "export")
     return _export(spark, root, out_dir, split, keep, seed, per_shard, center_only, fmt, shard_format,
-                   steering_offset_ns, gps_offset_ns)[0].select(*EXAMPLE_INDEX)
+                   steering_offset_ns, gps_offset_ns)[0]
 
 
 def export_center_only(spark: SparkSession, root: str, out_dir: str | None = None, split: str | float = 0.2,
                        keep: float = 1.0, seed: int = 0, per_shard: int = 100) -> DataFrame:
     """The export with only the center camera read (after remapping)."""
     out_dir = out_dir or new_output_dir(spark, "export-center")
-    return _export(spark, root, out_dir, split, keep, seed, per_shard, True)[0].select(*EXAMPLE_INDEX)
+    return _export(spark, root, out_dir, split, keep, seed, per_shard, True)[0]
 
 
 def export_validation(spark: SparkSession, root: str, out_dir: str | None = None, keep: float = 1.0, seed: int = 0,
@@ -251,5 +239,6 @@ def channel_stats(spark: SparkSession, root: str, split: str | float = "train",
     """Per-channel RGB mean and standard deviation over the images an export writes."""
     register_codec(spark)
     written = export_outcomes(spark, root, split, keep, seed).filter(F.col("outcome").isin("train", "validation"))
+    (raw,) = load(spark, root, "messages")
     data, _ = encoded_image(fmt)
-    return stats.channel_stats(written.select(probe(data).alias("probe")))
+    return stats.channel_stats(with_images(stage(written, "written-frames"), raw).select(probe(data).alias("probe")))

@@ -13,6 +13,7 @@ from drivelog.functions.paths import frame_filename
 from drivelog.operators import messages as msg
 from drivelog.operators import stats
 from drivelog.operators.asof import DEFAULT_BUCKET_NS, bucketed_ordinal
+from drivelog.operators.payloads import without_copies
 from drivelog.plans.common import clean_messages, distinct_messages, load
 from drivelog.session import new_output_dir
 
@@ -27,9 +28,12 @@ def ingest_messages(spark: SparkSession, root: str, out_dir: str | None = None)
     and started again ends with neither missing nor doubled rows.
     """
     out_dir = out_dir or new_output_dir(spark, "messages")
-    clean = clean_messages(spark, root)
-    (clean.hint("rebalance", "dataset", "kind").write.mode("overwrite")
-     .partitionBy("dataset", "kind").parquet(out_dir))
+    clean = clean_messages(spark, root, distinct=without_copies)
+    camera = F.coalesce(F.col("kind") == "camera", F.lit(False))
+    # Images are written by the tasks that read them; other messages are gathered first, for few and large files.
+    others = clean_messages(spark, root, columns=[c for c in schemas.PAYLOAD_COLUMNS if c != "image"]).filter(~camera)
+    rows = clean.filter(camera).unionByName(others.hint("rebalance", "dataset", "kind"), allowMissingColumns=True)
+    rows.write.mode("overwrite").partitionBy("dataset", "kind").parquet(out_dir)
     landed = spark.read.schema(clean.schema).parquet(out_dir)
     return landed.select(*INGEST_COLUMNS)
 
@@ -58,7 +62,7 @@ def validate_messages(spark: SparkSession, root: str, out_dir: str | None = None
                .withColumn("unknown_topic", unknown_topic)
                .withColumn("payload_mismatch", mismatch)
                .withColumn("unknown_file", F.col("_known").isNull())
-               .withColumn("_content", F.xxhash64(*messages.columns))
+               .withColumn("_content", F.xxhash64(*msg.every_field(messages)))
                .drop("_known", "_kind"))
     keyed = flagged.groupBy("path", "seq").agg(
         F.count(F.lit(1)).alias("copies"),
