@@ -47,16 +47,34 @@ def outer_align(messages: DataFrame) -> DataFrame:
     )
 
 
-def _interpolation_samples(messages: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Steering and GPS rows with one channel per interpolated column (valid values only)."""
-    s = messages.filter(topic_of_kind("steering") | topic_of_kind("gps"))
-    chans = []
-    cols = []
-    for name, src in STEERING_VALUES + GPS_VALUES:
-        v = F.col(src)
-        cols.append(F.when(valid_value(v), sample_struct(v.alias("v"))).alias(f"_ch_{name}"))
-        chans.append(f"_ch_{name}")
-    return s.select("dataset", "ts_ns", "path", "seq", *cols), chans
+def value_channels(messages: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Messages with one channel per named value, which holds valid values only."""
+    return messages.select("dataset", "ts_ns", "path", "seq", *[
+        F.when(valid_value(v), sample_struct(v.alias("v"))).alias(f"_ch_{name}") for name, v in values.items()])
+
+
+def in_between(t: Column, before: Column, after: Column) -> Column:
+    """The value at ``t`` on the line between two samples; stamp differences are taken as integers before conversion."""
+    share = (t - before["ts"]).cast("double") / (after["ts"] - before["ts"]).cast("double")
+    return before["v"] + (after["v"] - before["v"]) * share
+
+
+def around(name: str) -> list[Nearest]:
+    """The valid samples of a channel at or before (``_p_<name>``) and after (``_n_<name>``) a stamp."""
+    return [Nearest(f"_p_{name}", f"_ch_{name}", "backward", True), Nearest(f"_n_{name}", f"_ch_{name}", "forward", False, latest=True)]
+
+
+def interpolate_values(left: DataFrame, samples: DataFrame, names: Sequence[str], leading: float | None,
+                       bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Adds the named values of ``value_channels`` at each row's stamp, by the rule of ``interpolate_at``."""
+    attached = asof_attach(left, samples, ["dataset"], "ts_ns", [f"_ch_{n}" for n in names],
+                           [spec for n in names for spec in around(n)], bucket_ns=bucket_ns)
+    values = []
+    for n in names:
+        p, q = F.col(f"_p_{n}"), F.col(f"_n_{n}")
+        values.append(F.when(p.isNull(), F.lit(leading).cast("double")).when(q.isNull(), p["v"])
+                      .otherwise(in_between(F.col("ts_ns"), p, q)).alias(n))
+    return attached.select(*left.columns, *values)
 
 
 def interpolate_at(left: DataFrame, messages: DataFrame, leading: float | None,
@@ -65,25 +83,11 @@ def interpolate_at(left: DataFrame, messages: DataFrame, leading: float | None,
 
     Per dataset and per column, with ``(t0, v0)`` the last valid sample at or before ``t`` and
     ``(t1, v1)`` the first after it, and at equal stamps the latest in ``(path, seq)``: ``v0 + (v1 - v0)(t - t0)/(t1 - t0)`` with both, ``v0``
-    with only ``t0``, and ``leading`` (0.0, or NULL) with no ``t0``. Stamp differences are
-    taken as integers before conversion.
+    with only ``t0``, and ``leading`` (0.0, or NULL) with no ``t0``.
     """
-    samples, chans = _interpolation_samples(messages)
-    names = [n for n, _ in STEERING_VALUES + GPS_VALUES]
-    specs = []
-    for n in names:
-        specs.append(Nearest(f"_p_{n}", f"_ch_{n}", "backward", True))
-        specs.append(Nearest(f"_n_{n}", f"_ch_{n}", "forward", False, latest=True))
-    attached = asof_attach(left, samples, ["dataset"], "ts_ns", chans, specs, bucket_ns=bucket_ns)
-    t = F.col("ts_ns")
-    values = []
-    for n in names:
-        p, q = F.col(f"_p_{n}"), F.col(f"_n_{n}")
-        frac = (t - p["ts"]).cast("double") / (q["ts"] - p["ts"]).cast("double")
-        values.append(F.when(p.isNull(), F.lit(leading).cast("double"))
-                      .when(q.isNull(), p["v"])
-                      .otherwise(p["v"] + (q["v"] - p["v"]) * frac).alias(n))
-    return attached.select(*left.columns, *values)
+    samples = messages.filter(topic_of_kind("steering") | topic_of_kind("gps"))
+    values = {name: F.col(source) for name, source in STEERING_VALUES + GPS_VALUES}
+    return interpolate_values(left, value_channels(samples, values), list(values), leading, bucket_ns)
 
 
 def interpolate_frames(frames: DataFrame, messages: DataFrame, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
