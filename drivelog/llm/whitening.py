@@ -11,20 +11,21 @@ and every row is projected.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from drivelog.llm.rows import shuffle_partitions, stage_rows
 from drivelog.llm.vectors import whole_components
 from drivelog.plans.staging import stage
+from drivelog.session import ship_package
 
 BLOCK_ROWS = 1024
-BLOCK_COLUMNS = 1024
 #: Directions with less than this share of the largest variance have none but rounding errors.
 FLAT = 1e-12
 
@@ -39,10 +40,26 @@ def _indexed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("task", task).join(F.broadcast(starts), "task").withColumn("index", F.col("begin") + place).drop("task", "begin")
 
 
-def _blocks(rows: DataFrame, values: Column, height: int, width: int) -> BlockMatrix:
-    """A matrix whose rows are ``values`` at ``index``; rows that are not there are zero."""
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select("index", array_to_vector(values).alias("vector")), "vector")
-    return IndexedRowMatrix(vectors, height, width).toBlockMatrix(BLOCK_ROWS, BLOCK_COLUMNS)
+def _centre(n: int, totals: list[int], height: int):
+    def block(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        """One block of the matrix, column by column, and which of its rows are in the fit."""
+        values, fitted = np.zeros((height, len(totals))), np.zeros(height, bool)
+        place = rows["index"].to_numpy() % height
+        x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(totals))
+        values[place] = (x * n - np.array(totals)) / n
+        fitted[place] = rows["fitted"].to_numpy()
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "centred": [values.tobytes("F")], "fitted": [fitted.tobytes()]})
+    return block
+
+
+def _matrix(blocks: DataFrame, width: int, fitted: bool) -> BlockMatrix:
+    """The matrix of all centred rows, or the one in which rows outside the fit are zero."""
+    def read(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
+        values = np.frombuffer(row.centred).reshape(width, -1)
+        if fitted:
+            values = values * np.frombuffer(row.fitted, bool)
+        return (row.block, 0), DenseMatrix(values.shape[1], width, values.ravel())
+    return BlockMatrix(blocks.rdd.map(read), BLOCK_ROWS, width)
 
 
 def _multiply(left: BlockMatrix, right: BlockMatrix, splits: int) -> BlockMatrix:
@@ -54,14 +71,6 @@ def _multiply(left: BlockMatrix, right: BlockMatrix, splits: int) -> BlockMatrix
     return BlockMatrix(java, left.rowsPerBlock, right.colsPerBlock)
 
 
-def _constant(spark, matrix: np.ndarray) -> BlockMatrix:
-    """A small matrix as blocks."""
-    high, wide = matrix.shape
-    parts = [((i // BLOCK_COLUMNS, 0), DenseMatrix(len(part), wide, part.ravel("F").tolist()))
-             for i in range(0, high, BLOCK_COLUMNS) for part in [matrix[i:i + BLOCK_COLUMNS]]]
-    return BlockMatrix(spark.sparkContext.parallelize(parts, 1), BLOCK_COLUMNS, BLOCK_COLUMNS, high, wide)
-
-
 def whiten(rows: DataFrame, components: int = 4) -> DataFrame:
     """Projects every vector on the first principal directions, scaled to unit variance.
 
@@ -75,6 +84,7 @@ def whiten(rows: DataFrame, components: int = 4) -> DataFrame:
     distinct vector alone gives an empty result, as does an empty table. ``deviation`` is null beyond 64 bits.
     """
     spark = rows.sparkSession
+    ship_package(spark)
     known = rows.select("vec_id", whole_components(F.col("embedding")).alias("x")).filter("x IS NOT NULL")
     width = known.agg(F.max(F.size("x")).alias("width")).first().width or 0
     zeros = F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("x"))
@@ -89,17 +99,18 @@ def whiten(rows: DataFrame, components: int = 4) -> DataFrame:
         return nothing
     n, totals = sums[0].n, [r.total for r in sums]
 
-    total = F.array(*[F.lit(t) for t in totals])
-    centred = F.zip_with("x", total, lambda x, s: (x * n - s).cast("double") / n)
-    height, splits = known.count(), shuffle_partitions(spark)
-    fitted = _blocks(known.filter("fitted"), centred, height, width)
+    blocks = stage(known.groupBy(F.floor(F.col("index") / BLOCK_ROWS).cast("int").alias("block")).applyInArrow(
+        _centre(n, totals, BLOCK_ROWS), "block int, centred binary, fitted binary"), "centred-blocks")
+    splits = shuffle_partitions(spark)
+    fitted = _matrix(blocks, width, True)
     covariance = _multiply(fitted.transpose(), fitted, splits).toLocalMatrix().toArray() / n
     variances, directions = np.linalg.eigh((covariance + covariance.T) / 2)
     kept = [i for i in np.argsort(-variances)[:components] if variances[i] > FLAT * variances.max()]
     if not kept:
         return nothing
-    matrix = directions[:, kept] / np.sqrt(variances[kept])
-    projected = _multiply(_blocks(known, centred, height, width), _constant(spark, matrix), splits)
+    whitening = directions[:, kept] / np.sqrt(variances[kept])
+    right = spark.sparkContext.parallelize([((0, 0), DenseMatrix(width, len(kept), whitening.ravel("F")))], 1)
+    projected = _multiply(_matrix(blocks, width, False), BlockMatrix(right, width, len(kept)), splits)
     # The rows stay in the JVM; `toIndexedRowMatrix().rows` would turn each into a Python object.
     vectors = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
     projected = MLUtils.convertVectorColumnsToML(vectors, "vector").select("index", vector_to_array("vector").alias("z"))
@@ -112,6 +123,7 @@ def whiten(rows: DataFrame, components: int = 4) -> DataFrame:
     # Sums of squares and products of the row are exact longs; their multiples by n need more digits.
     wide = lambda c: c.cast("decimal(38,0)")
     add = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, v: a + v)
+    total = F.array(*[F.lit(t) for t in totals])
     squares, products = add(F.transform("x", lambda v: v * v)), add(F.zip_with("x", total, lambda v, s: v * s))
     deviation = (wide(squares) * F.lit(n).cast("decimal(18,0)")
                  - wide(products) * F.lit(2).cast("decimal(1,0)")) * F.lit(n).cast("decimal(18,0)") + F.lit(sum(t * t for t in totals)).cast("decimal(38,0)")
