@@ -60,7 +60,7 @@ def _bitmap(tokens: DataFrame) -> np.ndarray:
             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).collect())
     bits = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
     bits[[r.word for r in rows]] = [r.bits for r in rows]
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+    return bits.view(np.uint8)
 
 
 def _hits(hashes: np.ndarray, first: np.ndarray, sizes: list[int], bitmap: np.ndarray):
@@ -69,7 +69,8 @@ def _hits(hashes: np.ndarray, first: np.ndarray, sizes: list[int], bitmap: np.nd
     low = np.uint64((1 << BITMAP_BITS) - 1)
     for k in sizes:
         shingles = shingle_hashes(hashes, k)
-        at = np.flatnonzero(bitmap[(shingles & low).astype(np.int64)])
+        slots = (shingles & low).astype(np.int64)
+        at = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & np.uint8(1))
         at = at[np.searchsorted(first, at, "right") == np.searchsorted(first, at + k - 1, "right")]
         where.append(at)
         tokens.append(shingles[at].view(np.int64))

@@ -53,12 +53,12 @@ class Coder:
         special = {t["content"]: t["id"] for t in fields.get("added_tokens", [])}
         ranks = {bytes(byte[c] for c in token): i for token, i in fields["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.plain = Tokenizer.from_str(spec)
+        self.spec = spec
 
     def encode(self, text: str) -> list[int]:
         # The faster library breaks down on about a million white-space characters in a row.
         if len(text) > LONG_SPACE and LONG_SPACES.search(text):
-            return self.plain.encode(text, add_special_tokens=False).ids
+            return Tokenizer.from_str(self.spec).encode(text, add_special_tokens=False).ids
         return self.fast.encode(text, allowed_special="all")
 
 
