@@ -22,7 +22,7 @@ AFTER_SCHEME = r"^(?s).*?://([^/?#]*)([^?#]*)"
 #: A first label that only names another front of the same site.
 MIRROR = r"^(www|m)\.(?=[^.]+\.[^.])(?!(com?|org?|net?|edu|gov|ac)\.[a-z]{2}$)"
 #: The value of an attribute, which ends at its own quote, or without quotes at a space.
-VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^"'\s>][^\s>]*))"""
+VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^"'\s>][^\s>]*)"""
 REFERENCES = {"&quot;": '"', "&#39;": "'", "&apos;": "'", "&lt;": "<", "&gt;": ">", "&#38;": "&", "&#x26;": "&", "&amp;": "&"}
 TRACKING = r"(?i)(?<=[?&])(utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
 
@@ -76,7 +76,8 @@ def resolve(target: Column, base: Column) -> Column:
 
 def attribute(tag: Column, name: str) -> Column:
     """The value of a tag's attribute with its character references resolved; empty if there is none."""
-    value = F.concat(*[F.regexp_extract(tag, rf"(?i)\b{name}{VALUE}", i) for i in (1, 2, 3)])
+    # One reference to the tag, since each would search the whole page again.
+    value = F.regexp_replace(F.regexp_extract(tag, rf"(?i)\b{name}{VALUE}", 1), r"""(?s)^(["'])(.*)\1$""", "$2")
     for written, meant in REFERENCES.items():
         value = F.replace(value, F.lit(written), F.lit(meant))
     return F.trim(value)
