@@ -113,6 +113,12 @@ def gate_and_bracket(frames: DataFrame, messages: DataFrame, min_speed: float =
     runs = sample_runs(judged_samples(frames, messages, min_speed, reverse_gear, bucket_ns, stage), bucket_ns)
     if stage is not None:
         runs = stage(runs, "sample-runs")
+    return bracket_runs(frames, runs, messages, min_run, bucket_ns)
+
+
+def bracket_runs(frames: DataFrame, runs: DataFrame, messages: DataFrame, min_run: int = MIN_RUN,
+                 bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``gate_and_bracket`` for steering samples whose ``run`` is known; ``messages`` holds the GPS samples."""
     steer = runs.select("dataset", "ts_ns", "path", "seq",
                         sample_struct(F.col("angle"), F.col("torque"), F.col("speed"), F.col("run")).alias("_steer"))
     gps_samples, _ = bracket_channels(messages.filter(topic_of_kind("gps")), with_gear=False)

@@ -38,6 +38,15 @@ def release_stages(spark: SparkSession) -> int:
     """
     paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
     for path in paths:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(spark, path)
     return len(paths)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this session has written."""
+    file_system(spark, path).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
