@@ -53,6 +53,12 @@ SHARD_EXAMPLES_TYPE = T.StructType([
     ]))),
     *SHARD_CHECK_TYPE.fields,
 ])
+SHARD_STAMPS = "drivelog_shard_stamps"
+SHARD_STAMPS_TYPE = T.StructType([
+    T.StructField("first_ts_ns", T.LongType()),
+    T.StructField("last_ts_ns", T.LongType()),
+    *SHARD_CHECK_TYPE.fields,
+])
 
 
 def register_codec(spark: SparkSession) -> None:
@@ -65,6 +71,7 @@ def register_codec(spark: SparkSession) -> None:
     _register_once_per_row(spark, PROBE, "drivelog.codec.ImageCodec$Probe", PROBE_TYPE)
     _register_once_per_row(spark, SHARD_CHECK, "drivelog.codec.ShardCheck", SHARD_CHECK_TYPE)
     _register_once_per_row(spark, SHARD_EXAMPLES, "drivelog.codec.ShardExamples", SHARD_EXAMPLES_TYPE)
+    _register_once_per_row(spark, SHARD_STAMPS, "drivelog.codec.ShardStamps", SHARD_STAMPS_TYPE)
     spark.udf.registerJavaFunction(PIXELS, "drivelog.codec.ImageCodec$Pixels", T.BinaryType())
     spark.udf.registerJavaFunction(TRANSCODE, "drivelog.codec.ImageCodec$Transcode", T.BinaryType())
     spark.udf.registerJavaFunction(ENCODE_RAW, "drivelog.codec.ImageCodec$EncodeRaw", RAW_TYPE)

@@ -1,6 +1,8 @@
 """Structured Streaming form of the export: reorder, gate and bracket per dataset as messages
 arrive, flush at each dataset's end marker. See ``drivelog.streaming.align``."""
 
-from drivelog.streaming.jobs import stream_align, stream_examples, stream_export, stream_flush, stream_late_report, stream_reorder
+from drivelog.streaming.jobs import (stream_align, stream_examples, stream_export, stream_flush, stream_late_report, stream_reorder,
+                                     stream_shards)
 
-__all__ = ["stream_align", "stream_examples", "stream_export", "stream_flush", "stream_late_report", "stream_reorder"]
+__all__ = ["stream_align", "stream_examples", "stream_export", "stream_flush", "stream_late_report", "stream_reorder",
+           "stream_shards"]
