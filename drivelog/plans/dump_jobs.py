@@ -20,15 +20,15 @@ from drivelog.plans.image_jobs import named_frames, write_images
 from drivelog.plans.message_jobs import camera_rows
 from drivelog.plans.staging import stage
 from drivelog.session import new_output_dir
-from drivelog.sinks.files import read_csv_counts, write_ordered_csv
+from drivelog.sinks.files import read_csv_counts, write_csv_files
 
 SENSOR_KINDS = ("steering", "gps", "imu", "throttle", "brake", "gear")
 INTERPOLATED = ["dataset", "ts_ns", "width", "height", "frame_id", "filename", "angle", "torque", "speed",
                 "lat", "long", "alt"]
 
 
-def _write_tables(spark: SparkSession, m: DataFrame, out_dir: str, kinds, camera: DataFrame | None) -> DataFrame:
-    """Writes one CSV folder per table (partitioned by dataset) and reads the row counts back."""
+def _write_tables(spark: SparkSession, m: DataFrame, datasets: DataFrame, out_dir: str, kinds, camera: DataFrame | None) -> DataFrame:
+    """Writes one CSV file per table and dataset, also where it has no rows, and reads the row counts back."""
     tables = {k: msg.sensor_table(m, k) for k in kinds}
     if camera is not None:
         tables = {"camera": camera, **tables}
@@ -37,7 +37,7 @@ def _write_tables(spark: SparkSession, m: DataFrame, out_dir: str, kinds, camera
         # Rows are ordered by (timestamp, path, seq); the files hold the table's own columns.
         ordered = t.select("dataset", *[c for c in t.columns if c not in ("dataset", "path", "seq")],
                            F.col("path").alias("_path"), F.col("seq").alias("_seq"))
-        write_ordered_csv(ordered, f"{out_dir}/{name}", ["timestamp", "_path", "_seq"], drop=["_path", "_seq"])
+        write_csv_files(ordered, datasets, f"{out_dir}/{name}", ["timestamp", "_path", "_seq"], drop=("_path", "_seq"))
         counts.append(read_csv_counts(spark, f"{out_dir}/{name}").withColumn("table", F.lit(name)))
     return reduce(DataFrame.unionByName, counts)
 
@@ -54,7 +54,7 @@ def write_sensor_tables(spark: SparkSession, root: str, out_dir: str | None = No
     m = stage(distinct_messages(spark, root, ["dataset", "path", "seq", "topic", "ts_ns", "frame_id", *[
         c for c in schemas.PAYLOAD_COLUMNS if c not in ("image", "wheel_speed")]]), "table-messages")
     (raw,) = load(spark, root, "messages")
-    counts = _write_tables(spark, m, out_dir, SENSOR_KINDS, stage(camera_rows(raw), "table-frames"))
+    counts = _write_tables(spark, m, m, out_dir, SENSOR_KINDS, stage(camera_rows(raw), "table-frames"))
     return _report(m, counts, ("camera",) + SENSOR_KINDS)
 
 
@@ -65,9 +65,9 @@ def dump_messages_only(spark: SparkSession, root: str, out_dir: str | None = Non
     m = stage(clean_messages(spark, root, topics=schemas.PROFILES["messages_only"],
                              columns=[c for c in schemas.PAYLOAD_COLUMNS if c not in ("image", "wheel_speed")]),
               "messages-only")
-    counts = _write_tables(spark, m, out_dir, SENSOR_KINDS, None)
+    admitted = stage(cat.catalog(bag_files, bag_infos).filter(F.col("status") == "admitted"), "admitted")
+    counts = _write_tables(spark, m, admitted, out_dir, SENSOR_KINDS, None)
     _write_manifests(bag_infos, bag_files, f"{out_dir}/manifests")
-    admitted = cat.catalog(bag_files, bag_infos).filter(F.col("status") == "admitted")
     return _report(admitted, counts, SENSOR_KINDS)
 
 
@@ -81,7 +81,7 @@ def _write_interpolated_csv(rows: DataFrame, path: str) -> None:
                       F.col("ts_ns").alias("timestamp"), "width", "height", "frame_id", "filename",
                       "angle", "torque", "speed", "lat", "long", "alt",
                       F.col("path").alias("_path"), F.col("seq").alias("_seq"))
-    write_ordered_csv(out, path, ["timestamp", "_path", "_seq"], drop=["_path", "_seq"])
+    write_csv_files(out, rows, path, ["timestamp", "_path", "_seq"], drop=("_path", "_seq"))
 
 
 def write_interpolated(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -116,7 +116,7 @@ def dump_dataset(spark: SparkSession, root: str, out_dir: str | None = None, fmt
     write_images(owned, raw, f"{out_dir}/frames", fmt)
     # Sensor tables and manifests.
     camera = msg.camera_table(frames, fmt)
-    _write_tables(spark, m, f"{out_dir}/tables", SENSOR_KINDS, camera)
+    _write_tables(spark, m, m, f"{out_dir}/tables", SENSOR_KINDS, camera)
     _write_manifests(bag_infos, bag_files, f"{out_dir}/manifests")
     # Interpolated table of the usable frames, one row per image file.
     keys = owned.select("dataset", "path", "seq", "ts_ns", "frame_id", "side", "width", "height")

@@ -47,6 +47,10 @@ def file_system(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    return file_system(spark, path).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that this session has written."""
     file_system(spark, path).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)

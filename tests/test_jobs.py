@@ -1,8 +1,10 @@
 """Jobs that write files: what they report matches what was written and read back."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from drivelog.plans import catalog_jobs, dump_jobs, export_jobs, image_jobs, message_jobs, read_jobs
+from tests import builders as b
 
 
 def test_sensor_tables_round_trip(spark, data_dir, tmp_path):
@@ -18,6 +20,23 @@ def test_sensor_tables_round_trip(spark, data_dir, tmp_path):
     assert ts == sorted(ts)
 
 
+def test_one_csv_file_per_dataset_and_table(spark, tmp_path):
+    rows = [b.steering(d, i, 1000 - i, angle=i / 4) for d in ("day/one", ".") for i in range(300)]
+    root = tmp_path / "in"
+    b.messages_df(spark, [*rows, b.gps("day/one", 900, 5), rows[0]]).write.parquet(f"{root}/messages.parquet")
+    out = tmp_path / "out"
+    report = {(r["dataset"], r["table"]): r["rows"] for r in dump_jobs.write_sensor_tables(spark, str(root), f"file://{out}").collect()}
+    assert len(report) == 14 and report["day/one", "gps"] == 1 and report[".", "gps"] == report[".", "camera"] == 0
+    files = sorted(str(f.relative_to(out)) for f in out.rglob("*") if f.is_file() and not f.name.startswith("."))
+    assert len(files) == 14 and all(f.endswith("/table.csv") for f in files)
+    for folder in ("dataset=day%2Fone", "dataset=."):
+        lines = (out / "steering" / folder / "table.csv").read_text().splitlines()
+        assert lines == ["timestamp,angle,torque,speed"] + [f"{b.BASE + 1000 - i},{i / 4},0.0,5.0" for i in reversed(range(300))]
+    assert (out / "gps" / "dataset=." / "table.csv").read_text() == "timestamp,status,service,lat,long,alt\n"
+    with pytest.raises(FileExistsError):
+        dump_jobs.write_sensor_tables(spark, str(root), str(out))
+
+
 def test_export_shards_round_trip(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.01"
     out = str(tmp_path / "export")
