@@ -98,3 +98,11 @@ def test_row_count_kept_with_copies(spark):
     rows = [camera("d", 1, 20), camera("d", 1, 20), steering("d", 2, 10)]
     m = messages_df(spark, rows).distinct()
     assert align.interpolate_frames(frames_of(m), m).count() == 1
+
+
+def test_samples_are_sorted_without_the_names_of_their_files(spark):
+    m = messages_df(spark, [steering("d", 1, 10), gps("d", 2, 20)])
+    samples = align.value_channels(m, {"speed": F.col("steering.speed")})
+    assert samples.schema["_ch_speed"].dataType.fieldNames() == ["ts", "v"]
+    for channel in align.bracket_channels(m)[1]:
+        assert not {"path", "seq"} & set(align.bracket_channels(m)[0].schema[channel].dataType.fieldNames())
