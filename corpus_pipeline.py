@@ -15,14 +15,19 @@ from drivelog.plans.staging import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in no language, since they have no letters.
+    """Names each document's language in ``lang``, by which it is packed, and drops those in none, since they have no letters.
 
-    Documents in a language that the corpus has too little of to learn, or that none declares, stay.
+    Documents in a language that the corpus has too little of to learn, or that none declares, stay, as ``und``. So there are
+    few languages, whatever is declared.
     """
     rows = docs.select(F.struct("doc_id", text_mark().alias("mark")).alias("source"), "text",
                        F.col("lang").alias("markup"), F.col("source").alias("host"))
-    none = language.identify(rows).filter(F.col("language") == language.NO_LANGUAGE)
-    return without(docs, none.select("source.*").distinct())
+    # Rows that share id and text, but not what they declare, get one answer too.
+    named = language.identify(rows).groupBy("source").agg(F.min("language").alias("_language")).select("source.*", "_language")
+    named = named.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "_language")
+    found = docs.join(named, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_mark() == F.col("_mark")))
+    return found.filter(F.col("_language") != language.NO_LANGUAGE).select(
+        *[F.col("_language").alias("lang") if c == "lang" else c for c in docs.columns])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +48,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens, in pieces placed in sequences of 2,048 tokens."""
-    return packing.pack(docs, packing.default_tokenizer())
+    """The documents' tokens, in pieces placed in sequences of 2,048 tokens, each in one language, so that languages can be weighted."""
+    return packing.pack(docs, packing.default_tokenizer(), by="lang")
 
 
 STAGES = [

@@ -76,20 +76,21 @@ def _pieces(shared, capacity: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(shared.value)
         for batch in batches:
-            ids, pieces, starts, lengths, tokens = [], [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids, groups, pieces, starts, lengths, tokens = [], [], [], [], [], []
+            for doc_id, group, text in zip(batch.column("doc_id").to_pylist(), batch.column("group").to_pylist(), batch.column("text")):
                 found = np.array([*code.encode(text.as_py() or ""), END], "<u4")
                 cuts = cut_points(len(found), capacity)
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     ids.append(doc_id)
+                    groups.append(group)
                     pieces.append(k)
                     starts.append(a)
                     lengths.append(b - a)
                     tokens.append(found[a:b].tobytes())
             yield pa.record_batch(
-                [pa.array(ids, batch.schema.types[0]), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary())],
-                ["doc_id", "piece", "start", "length", "ids"])
+                [pa.array(ids, batch.schema.types[0]), pa.array(groups, pa.string()), pa.array(pieces, pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary())],
+                ["doc_id", "group", "piece", "start", "length", "ids"])
     return scan
 
 
@@ -136,32 +137,41 @@ def plan_slots(counts: dict[int, int], capacity: int) -> tuple[list[tuple[int, i
     return rows, total
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, by: str | None = None) -> DataFrame:
     """Packs all documents into few sequences of at most ``capacity`` tokens.
 
     A document is its text's token ids and a closing id 0; a null text is empty, so nothing but that id.
     ``tokenizer`` names a byte-level BPE file that Spark's driver can read. Returns one row per piece:
     ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian unsigned
     32-bit), their CRC-32 ``checksum``, ``sequence_id`` and ``offset`` there. Repeated rows are packed as documents of their own. An
-    empty table gives an empty result.
+    empty table gives an empty result. With ``by``, a column of few short strings, a sequence holds documents of one value only,
+    which the result names in a column ``by`` (an empty string for null).
     """
     spark = docs.sparkSession
     ship_package(spark)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     with open(tokenizer, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
-    pieces = stage_rows(docs.select("doc_id", "text").mapInArrow(
-        _pieces(shared, capacity), f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    group = F.coalesce(F.col(by), F.lit("")) if by else F.lit("")
+    pieces = stage_rows(docs.select("doc_id", "text", group.alias("group")).mapInArrow(
+        _pieces(shared, capacity), f"doc_id {id_type}, group string, piece int, start long, length long, ids binary")
         .withColumn("checksum", F.crc32("ids")), "token-pieces")
-    counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    slots = spark.createDataFrame(plan_slots(counts, capacity)[0],
-                                  "size long, rank long, until long, sequence long, per long, place long")
+    counts: dict[str, dict[int, int]] = {}
+    for r in pieces.groupBy("group", "length").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(r.group, {})[r.length] = r.n
+    plan, first = [], 0
+    for name in sorted(counts):
+        rows, total = plan_slots(counts[name], capacity)
+        plan += [(name, length, rank, until, first + sequence, per, place) for length, rank, until, sequence, per, place in rows]
+        first += total
+    slots = spark.createDataFrame(plan, "of string, size long, rank long, until long, sequence long, per long, place long")
     part = F.pmod(F.xxhash64("row"), F.lit(shuffle_partitions(spark)))
-    ranked = prefix_ordinal(pieces.select("row", "length"), ["length"], [part], [F.col("row")], "nth")
-    # The plan's size is bounded by the capacity, whatever the corpus.
-    placed = ranked.join(F.broadcast(slots), (F.col("length") == F.col("size")) & (F.col("nth") >= F.col("rank"))
+    ranked = prefix_ordinal(pieces.select("row", "group", "length"), ["group", "length"], [part], [F.col("row")], "nth")
+    # The plan's size is bounded by the capacity and the number of groups, whatever the corpus.
+    placed = ranked.join(F.broadcast(slots), (F.col("group") == F.col("of")) & (F.col("length") == F.col("size")) & (F.col("nth") >= F.col("rank"))
                          & (F.col("nth") < F.col("until")))
     nth = F.col("nth") - F.col("rank")
     places = placed.select("row", (F.col("sequence") + F.floor(nth / F.col("per"))).cast("long").alias("sequence_id"),
                            (F.col("place") + F.pmod(nth, F.col("per")) * F.col("length")).alias("offset"))
-    return pieces.join(places, "row").drop("row")
+    packed = pieces.join(places, "row").drop("row")
+    return packed.withColumnRenamed("group", by) if by else packed.drop("group")

@@ -51,3 +51,13 @@ def test_all_stages(spark, tmp_path):
     want = [*coder.encode("a clean text"), packing.END]
     assert [memoryview(r.ids).cast("I").tolist() for r in pieces if r.doc_id == 4] == [want]
     assert all(r.length <= packing.CAPACITY for r in pieces)
+
+
+def test_languages_are_named_and_packed_apart(spark):
+    english, german = "the night is over and they went there with this", "der Hund und die Katze sind nicht mehr zu Hause"
+    texts = [(i, f"{german if i % 2 else english} {i}", "de" if i % 2 else "en", "web", 9) for i in range(60)]
+    docs = spark.createDataFrame([*texts, (60, german, "en", "web", 9), (61, english, None, "web", 9)], SCHEMA)
+    named = pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id: r.lang for r in named.collect()} == {i: "de" if i % 2 else "en" for i in range(60)} | {60: "de", 61: "en"}
+    pieces = pipeline.pack_sequences(spark, named, "").collect()
+    assert len(pieces) == 62 and {(r.sequence_id, r.lang) for r in pieces} == {(0, "de"), (1, "en")}
