@@ -26,12 +26,12 @@ def outer_align(spark: SparkSession, root: str) -> DataFrame:
 
 def interpolate_gaps(spark: SparkSession, root: str, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     """Steering and GPS values interpolated at every stamp of the merged timeline."""
-    return align.interpolate_gaps(_sensor_messages(spark, root), bucket_ns)
+    return align.interpolate_gaps(_sensor_messages(spark, root, staged=True), bucket_ns)
 
 
 def interpolate_frames(spark: SparkSession, root: str, bucket_ns: int = DEFAULT_BUCKET_NS) -> DataFrame:
     """Steering angle, torque, speed and GPS position interpolated to every camera frame."""
-    m = _sensor_messages(spark, root)
+    m = _sensor_messages(spark, root, staged=True)
     frames = frames_of(m).select("dataset", "path", "seq", "ts_ns", "frame_id")
     return align.interpolate_frames(frames, m, bucket_ns).select(
         "dataset", "path", "seq", "ts_ns", "frame_id", "angle", "torque", "speed", "lat", "long", "alt")

@@ -4,7 +4,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from drivelog.operators import align, asof
 from drivelog.operators.asof import Nearest, asof_attach, bucketed_ordinal
+from tests import builders as b
 
 stamps = st.integers(min_value=-30, max_value=30)
 rows = st.lists(st.tuples(st.sampled_from(["a", "b"]), stamps), min_size=0, max_size=25)
@@ -49,3 +51,15 @@ def test_ordinal_matches_sort(spark, items, width):
     for key in {k for k, _ in items}:
         order = sorted((t, i) for i, (k, t) in enumerate(items) if k == key)
         assert [got[i] for _, i in order] == list(range(1, len(order) + 1))
+
+
+def test_sorting_tasks_grow_with_the_samples(spark, monkeypatch):
+    second = 1_000_000_000
+    messages = b.messages_df(spark, [b.steering("a", i, 10 * i * second, angle=float(i)) for i in range(300)])
+    stamps = messages.select("dataset", (F.col("ts_ns") + 5 * second).alias("ts_ns"))
+    expected = sorted(align.interpolate_at(stamps, messages, 0.0).collect())
+    monkeypatch.setattr(asof, "ROWS_PER_TASK", 10)
+    spread = align.interpolate_at(stamps, messages, 0.0)
+    assert spread.rdd.getNumPartitions() == 30
+    assert sorted(spread.collect()) == expected
+    assert [r.angle for r in expected][:2] == [0.5, 1.5]
